@@ -8,9 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from datetime import date
+
 from cellscope.operators import customers as C
+from cellscope.operators import explore as X
+from cellscope.operators import quality as Q
 from cellscope.operators import network as N
-from cellscope.operators.selection import ALL
+from cellscope.operators.selection import ALL, Selection
+from cellscope.sources.tables import read_table
 from cellscope.operators.star import Star, usage_wide_view as _wide
 
 
@@ -130,3 +135,65 @@ def city_sms_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 def usage_per_subscriber(spark: SparkSession, folder: str) -> DataFrame:
     return C.usage_per_subscriber(_star(spark, folder))
+
+
+# -- recorded quality ------------------------------------------------------
+def latest_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.latest_quality(read_table(spark, folder, "load_metrics"))
+
+
+def quarantine_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.quarantine_trend(read_table(spark, folder, "load_metrics"))
+
+
+# -- exploration -----------------------------------------------------------
+def cross_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    return X.cross_analysis(_star(spark, folder))
+
+
+def facet_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return X.facet_counts(_star(spark, folder))
+
+
+def value_search(spark: SparkSession, folder: str) -> DataFrame:
+    return X.value_search(_star(spark, folder), field="tower")
+
+
+def smart_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Search every selection field for the text ``00`` (tower and subscriber ids)."""
+    return X.smart_search(_star(spark, folder), q="00")
+
+
+def drill_down(spark: SparkSession, folder: str) -> DataFrame:
+    """Towers of the North region, busiest first."""
+    return X.drill_down(_star(spark, folder), path="geography", chosen=["North"])
+
+
+#: Example comparison: the first six days of July 2026 against the next six.
+WEEK_A = Selection.of(date(2026, 7, 1), date(2026, 7, 6))
+WEEK_B = Selection.of(date(2026, 7, 7), date(2026, 7, 12))
+
+
+def compare_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return X.compare_kpis(_star(spark, folder), read_table(spark, folder, "load_metrics"), WEEK_A, WEEK_B)
+
+
+def compare_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """South's hourly trend beside North's totals."""
+    return X.compare_trend(_star(spark, folder), Selection.of(region=["North"]), Selection.of(region=["South"]))
+
+
+def evaluate_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return X.evaluate_alerts(
+        _star(spark, folder), read_table(spark, folder, "load_metrics"), read_table(spark, folder, "alert_rules")
+    )
+
+
+def alert_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return X.alert_transitions(
+        _star(spark, folder), read_table(spark, folder, "load_metrics"), read_table(spark, folder, "alert_rules")
+    )
+
+
+def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return X.executive_summary(_star(spark, folder), read_table(spark, folder, "load_metrics"))
