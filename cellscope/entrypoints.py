@@ -12,6 +12,8 @@ from datetime import date
 
 from cellscope.operators import customers as C
 from cellscope.operators import explore as X
+from cellscope.operators import gate as G
+from cellscope.operators import intake as I
 from cellscope.operators import quality as Q
 from cellscope.operators import network as N
 from cellscope.operators.selection import ALL, Selection
@@ -197,3 +199,63 @@ def alert_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
     return X.executive_summary(_star(spark, folder), read_table(spark, folder, "load_metrics"))
+
+
+# -- raw lines and load quality --------------------------------------------
+def _raw(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "usage_raw")
+
+
+def validate_usage_records(spark: SparkSession, folder: str) -> DataFrame:
+    return I.validate_usage_records(_raw(spark, folder))
+
+
+def typed_valid_events(spark: SparkSession, folder: str) -> DataFrame:
+    return I.typed_valid_events(_raw(spark, folder))
+
+
+def quarantine_usage_records(spark: SparkSession, folder: str) -> DataFrame:
+    return I.quarantine_usage_records(_raw(spark, folder))
+
+
+def assign_usage_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return I.assign_usage_intervals(_raw(spark, folder))
+
+
+def interval_load_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return G.interval_load_metrics(_raw(spark, folder))
+
+
+def interval_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_table
+    return G.interval_quality_gate(_raw(spark, folder), t(spark, folder, "subscribers"), t(spark, folder, "towers"))
+
+
+def quarantine_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return G.quarantine_reason_counts(_raw(spark, folder))
+
+
+def reconcile_loaded_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_table
+    return G.reconcile_loaded_intervals(
+        _raw(spark, folder), t(spark, folder, "load_metrics"), t(spark, folder, "subscribers"), t(spark, folder, "towers")
+    )
+
+
+def interval_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return G.interval_coverage(_raw(spark, folder))
+
+
+def dimension_misses(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_table
+    return G.dimension_misses(_raw(spark, folder), t(spark, folder, "subscribers"), t(spark, folder, "towers"))
+
+
+def resolve_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_table
+    return G.resolve_fact_keys(_raw(spark, folder), t(spark, folder, "subscribers"), t(spark, folder, "towers"))
+
+
+def audit_warehouse_keys(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_table
+    return G.audit_warehouse_keys(t(spark, folder, "usage_facts"), t(spark, folder, "subscribers"), t(spark, folder, "towers"))
