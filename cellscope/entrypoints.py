@@ -34,6 +34,14 @@ def approx_network_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return N.approx_network_kpis(_star(spark, folder))
 
 
+def approx_daily_subscribers(spark: SparkSession, folder: str) -> DataFrame:
+    return N.approx_daily_subscribers(_star(spark, folder))
+
+
+def daily_network_report(spark: SparkSession, folder: str) -> DataFrame:
+    return N.daily_network_report(_star(spark, folder), read_table(spark, folder, "load_metrics"))
+
+
 def traffic_trend(spark: SparkSession, folder: str) -> DataFrame:
     return N.traffic_trend(_star(spark, folder))
 

@@ -408,20 +408,29 @@ def evaluate_alerts(star: Star, load_metrics: DataFrame, rules: DataFrame, sel:
     )
 
 
-def hourly_readings(star: Star, load_metrics: DataFrame) -> DataFrame:
-    """Alert KPIs per UTC hour with traffic, one row per hour.
-
-    Traffic KPIs come from that hour's facts; ``active_subscribers`` from the
-    whole subscriber base; ``quarantine_pct`` from the newest load metrics row
-    starting before the hour ends (0 when there is none). That as-of lookup runs
-    as a running ``last`` over the hourly series -- one row per hour, so its
-    size is bounded by the time span, not by the data volume.
-    """
-    hourly = (
+def hourly_usage(star: Star) -> DataFrame:
+    """Star usage per UTC hour: count, raw sums and distinct active towers."""
+    return (
         star.selected_facts(ALL)
         .groupBy(F.date_trunc("hour", "event_ts").alias("reading_hour"))
         .agg(*M.usage_sums(), F.count_distinct("tower_key").alias("active_towers"))
     )
+
+
+def hourly_readings(star: Star, load_metrics: DataFrame) -> DataFrame:
+    """Alert KPIs per UTC hour with traffic, one row per hour."""
+    return readings_from_hourly(hourly_usage(star), load_metrics, star.subscribers)
+
+
+def readings_from_hourly(hourly: DataFrame, load_metrics: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """Alert KPIs per hour from hourly usage (``reading_hour, events, bytes, duration, sms, active_towers``).
+
+    ``active_subscribers`` comes from the whole subscriber base;
+    ``quarantine_pct`` from the newest load metrics row starting before the
+    hour ends (0 when there is none). That as-of lookup runs as a running
+    ``last`` over the hourly series -- one row per hour, so its size is
+    bounded by the time span, not by the data volume.
+    """
     latest = (
         load_metrics.groupBy(F.date_trunc("hour", "run_start").alias("reading_hour"))
         .agg(F.max_by(F.struct("quarantine_rows", "raw_rows"), "run_start").alias("m"))
@@ -436,7 +445,7 @@ def hourly_readings(star: Star, load_metrics: DataFrame) -> DataFrame:
     timeline = timeline.withColumn(
         "q", F.last(F.when(F.col("has_m"), F.coalesce(F.col("pct"), F.lit(0.0))), ignorenulls=True).over(w)
     )
-    active = star.subscribers.agg(F.count_if(F.col("is_active")).alias("a"))
+    active = subscribers.agg(F.count_if(F.col("is_active")).alias("a"))
     zero = F.lit(0)
     return timeline.where(F.col("events").isNotNull()).select(
         "reading_hour",

@@ -380,3 +380,76 @@ def search_towers(
 SEARCH_TOWERS_SQL = f"""
 SELECT * FROM ({TOWER_SUMMARY_SQL}) s ORDER BY event_count DESC, cell_tower_id LIMIT 25
 """
+
+
+def approx_daily_subscribers(star: Star, sel: Selection = ALL, rsd: float = 0.01) -> DataFrame:
+    """Per UTC day and tower region: exact events and estimated distinct subscribers.
+
+    Each region-day keeps a fixed-size HyperLogLog++ sketch of its
+    subscribers, merged map-side, instead of shuffling every distinct
+    (day, region, subscriber); ``rsd=0.01`` keeps the estimate well within 5%
+    of the exact count.
+    """
+    towers = star.selected_towers(sel).select("tower_key", "region")
+    facts = star.selected_facts(sel).select(F.to_date("event_ts").alias("day"), "tower_key", "subscriber_key")
+    return (
+        facts.join(towers, "tower_key")
+        .groupBy("day", "region")
+        .agg(
+            F.count(F.lit(1)).alias("event_count"),
+            F.approx_count_distinct("subscriber_key", rsd).alias("active_subscribers"),
+        )
+    )
+
+
+APPROX_DAILY_SUBSCRIBERS_SQL = f"""
+SELECT CAST(event_ts AS DATE) AS day, region, count(*) AS event_count, count(DISTINCT subscriber_key) AS active_subscribers
+FROM {WIDE} w GROUP BY 1, 2
+"""
+
+
+def daily_network_report(star: Star, load_metrics: DataFrame) -> DataFrame:
+    """Per UTC day with traffic: the network KPIs plus the load quality recorded that day."""
+    kpis = (
+        star.selected_facts(ALL)
+        .groupBy(F.to_date("event_ts").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("total_events"),
+            M.gb(M.sum_bytes()).alias("data_gb"),
+            M.minutes(M.sum_duration()).alias("voice_minutes"),
+            M.sum_sms().alias("sms_messages"),
+            F.count_distinct("tower_key").alias("active_towers"),
+            F.count_distinct("subscriber_key").alias("active_subscribers"),
+        )
+    )
+    quality = load_metrics.groupBy(F.to_date("run_start").alias("day")).agg(
+        F.count(F.lit(1)).alias("recorded_intervals"),
+        F.sum("quarantine_rows").alias("q"),
+        F.sum("raw_rows").alias("r"),
+    )
+    return kpis.join(quality, "day", "left").select(
+        "day",
+        "total_events",
+        "data_gb",
+        "voice_minutes",
+        "sms_messages",
+        "active_towers",
+        "active_subscribers",
+        F.coalesce("recorded_intervals", F.lit(0)).cast("long").alias("recorded_intervals"),
+        exact_ratio(F.col("q") * 100, F.col("r")).alias("quarantine_rate_pct"),
+    )
+
+
+DAILY_NETWORK_REPORT_SQL = f"""
+WITH k AS (
+  SELECT CAST(event_ts AS DATE) AS day, count(*) AS total_events, {gb()} AS data_gb, {minutes()} AS voice_minutes,
+         {SUM_SMS} AS sms_messages, count(DISTINCT tower_key) AS active_towers,
+         count(DISTINCT subscriber_key) AS active_subscribers
+  FROM {WIDE} w GROUP BY 1
+), q AS (
+  SELECT CAST(timezone('UTC', run_start) AS DATE) AS day, count(*) AS n, sum(quarantine_rows) AS q, sum(raw_rows) AS r
+  FROM load_metrics GROUP BY 1
+)
+SELECT k.*, coalesce(q.n, 0) AS recorded_intervals, {r('100 * q.q', 'q.r')} AS quarantine_rate_pct
+FROM k LEFT JOIN q USING (day)
+"""
