@@ -89,16 +89,21 @@ def _integer(name: str, kind: str) -> Column:
 
 
 def type_fields(parsed: DataFrame) -> DataFrame:
-    """Typed time and metrics: null unless the text has the exact form and fits."""
+    """Typed time and metrics: null unless the text has the exact form and fits.
+
+    Computed by a one-row generator, like the parse, so the timestamp parse
+    and the casts run once per line even when a filter on the verdict sits
+    above them.
+    """
     ts = F.col("raw_event_ts")
-    return parsed.select(
-        "*",
+    typed = F.struct(
         F.when(ts.rlike(UTC_SECONDS), F.try_to_timestamp(ts, F.lit(TS_FORMAT))).alias("ts"),
         _integer("duration_sec", "int").alias("duration"),
         _integer("sms_count", "int").alias("sms"),
         _integer("bytes_up", "bigint").alias("up"),
         _integer("bytes_down", "bigint").alias("down"),
     )
+    return parsed.select("*", F.inline(F.array(typed)))
 
 
 def _present_only(*names: str) -> Column:
