@@ -34,9 +34,7 @@ SELECT count(*) AS total_subscribers, count(*) FILTER (WHERE is_active) AS activ
 
 def avg_usage_per_active_user(star: Star, sel: Selection = ALL) -> DataFrame:
     """Average data MB and voice minutes per subscriber with any selected event."""
-    agg = star.selected_facts(sel).agg(
-        M.sum_bytes().alias("b"), M.sum_duration().alias("d"), F.count_distinct("subscriber_key").alias("n")
-    )
+    agg = star.by_keys(sel).agg(F.sum("bytes").alias("b"), F.sum("duration").alias("d"), F.count(F.lit(1)).alias("n"))
     return agg.select(
         exact_ratio(F.col("b"), F.col("n") * M.BYTES_PER_MB).alias("avg_data_mb"),
         exact_ratio(F.col("d"), F.col("n") * 60).alias("avg_voice_minutes"),
@@ -92,7 +90,8 @@ SELECT (SELECT {r(f'coalesce({SUM_BYTES}, 0)', f'count(DISTINCT subscriber_key)
 
 
 def _per_subscriber(star: Star, sel: Selection, extra=()) -> DataFrame:
-    return star.by_keys(sel, "subscriber_key", extra=extra)
+    """Selected usage per subscriber (the cells of :meth:`Star.by_keys` without further keys)."""
+    return star.by_keys(sel, extra=extra)
 
 
 def plan_usage(star: Star, sel: Selection = ALL) -> DataFrame:
@@ -180,8 +179,8 @@ def weekday_vs_weekend(star: Star, sel: Selection = ALL) -> DataFrame:
     The day comes from the fact's ``date_key``; keys that name no real day are left out.
     """
     day = F.to_date(F.try_to_timestamp(F.col("date_key").cast("string"), F.lit("yyyyMMdd")))
-    facts = star.selected_facts(sel).withColumn("day", day).where(F.col("day").isNotNull())
-    per_day = facts.groupBy("day", "event_type").agg(*M.usage_sums())
+    cells = star.by_keys(sel, day.alias("day"), "event_type").where(F.col("day").isNotNull())
+    per_day = cells.groupBy("day", "event_type").agg(*M.resum())
     day_type = F.when(F.weekday("day") >= 5, "Weekend").otherwise("Weekday")
     return (
         per_day.groupBy(day_type.alias("day_type"), "event_type")

@@ -188,12 +188,11 @@ def value_search(
     key, id_col = ("tower_key", "cell_tower_id") if field == "tower" else ("subscriber_key", "subscriber_id")
     dim = star.towers if field == "tower" else star.subscribers
     ids = dim.where(F.col(id_col).ilike(f"%{q}%")).select(key, F.col(id_col).alias("value"))
-    counts = (
-        star.selected_facts(free)
-        .join(ids.select(key), key, "left_semi")
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("event_count"))
-    )
+    if field == "tower":
+        cells = star.by_keys(free, "tower_key").join(ids.select(key), key, "left_semi")
+    else:
+        cells = star.by_keys(free).join(ids.select(key), key, "left_semi")
+    counts = cells.groupBy(key).agg(F.sum("events").alias("event_count"))
     chosen = list(sel.values(field))
     return (
         counts.join(ids, key)
@@ -410,11 +409,8 @@ def evaluate_alerts(star: Star, load_metrics: DataFrame, rules: DataFrame, sel:
 
 def hourly_usage(star: Star) -> DataFrame:
     """Star usage per UTC hour: count, raw sums and distinct active towers."""
-    return (
-        star.selected_facts(ALL)
-        .groupBy(F.date_trunc("hour", "event_ts").alias("reading_hour"))
-        .agg(*M.usage_sums(), F.count_distinct("tower_key").alias("active_towers"))
-    )
+    cells = star.by_keys(ALL, F.date_trunc("hour", "event_ts").alias("reading_hour"), "tower_key")
+    return cells.groupBy("reading_hour").agg(*M.resum(), F.count_distinct("tower_key").alias("active_towers"))
 
 
 def hourly_readings(star: Star, load_metrics: DataFrame) -> DataFrame:

@@ -19,16 +19,25 @@ from cellscope.operators.star import Star
 GRAINS = ("hour", "day")
 
 
+def _kpis(distinct=F.count_distinct) -> list:
+    """Network KPIs over subscriber-by-tower cells."""
+    return [
+        F.coalesce(F.sum("events"), F.lit(0)).alias("total_events"),
+        M.gb(F.sum("bytes")).alias("data_gb"),
+        M.minutes(F.sum("duration")).alias("voice_minutes"),
+        F.sum("sms").alias("sms_messages"),
+        distinct("tower_key").alias("active_towers"),
+        distinct("subscriber_key").alias("active_subscribers"),
+    ]
+
+
 def network_kpis(star: Star, sel: Selection = ALL) -> DataFrame:
-    """One row: events, data GB, voice minutes, messages, active towers and subscribers."""
-    return star.selected_facts(sel).agg(
-        F.count(F.lit(1)).alias("total_events"),
-        M.gb(M.sum_bytes()).alias("data_gb"),
-        M.minutes(M.sum_duration()).alias("voice_minutes"),
-        M.sum_sms().alias("sms_messages"),
-        F.count_distinct("tower_key").alias("active_towers"),
-        F.count_distinct("subscriber_key").alias("active_subscribers"),
-    )
+    """One row: events, data GB, voice minutes, messages, active towers and subscribers.
+
+    Computed over subscriber-by-tower cells: the distinct counts see one row
+    per cell instead of one per event.
+    """
+    return star.by_keys(sel, "tower_key").agg(*_kpis())
 
 
 NETWORK_KPIS_SQL = f"""
@@ -47,14 +56,7 @@ def approx_network_kpis(star: Star, sel: Selection = ALL, rsd: float = 0.01) ->
     fixed-size sketch per partition instead. With ``rsd=0.01`` the relative
     error stays well inside 5%; an empty selection still gives exactly 0.
     """
-    return star.selected_facts(sel).agg(
-        F.count(F.lit(1)).alias("total_events"),
-        M.gb(M.sum_bytes()).alias("data_gb"),
-        M.minutes(M.sum_duration()).alias("voice_minutes"),
-        M.sum_sms().alias("sms_messages"),
-        F.approx_count_distinct("tower_key", rsd).alias("active_towers"),
-        F.approx_count_distinct("subscriber_key", rsd).alias("active_subscribers"),
-    )
+    return star.by_keys(sel, "tower_key").agg(*_kpis(lambda c: F.approx_count_distinct(c, rsd)))
 
 
 def _bucket(grain: str):
@@ -65,11 +67,8 @@ def _bucket(grain: str):
 
 def traffic_trend(star: Star, sel: Selection = ALL, grain: str = "hour") -> DataFrame:
     """Events per hour (or day) and event type; empty buckets are absent."""
-    return (
-        star.selected_facts(sel)
-        .groupBy(_bucket(grain).alias("hour_utc"), "event_type")
-        .agg(F.count(F.lit(1)).alias("event_count"))
-    )
+    cells = star.by_keys(sel, _bucket(grain).alias("hour_utc"), "event_type")
+    return cells.groupBy("hour_utc", "event_type").agg(F.sum("events").alias("event_count"))
 
 
 TRAFFIC_TREND_SQL = f"""
@@ -80,8 +79,9 @@ FROM {WIDE} w GROUP BY 1, 2
 
 def traffic_trend_pivot(star: Star, sel: Selection = ALL, grain: str = "hour") -> DataFrame:
     """The trend in wide form: one row per bucket, one count column per type."""
-    counts = [F.count_if(F.col("event_type") == t).alias(t) for t in M.EVENT_TYPES]
-    wide = star.selected_facts(sel).groupBy(_bucket(grain).alias("hour_utc")).agg(*counts)
+    counts = [F.sum(F.when(F.col("event_type") == t, F.col("events")).otherwise(0)).alias(t) for t in M.EVENT_TYPES]
+    cells = star.by_keys(sel, _bucket(grain).alias("hour_utc"), "event_type")
+    wide = cells.groupBy("hour_utc").agg(*counts)
     return wide.withColumn("total", sum((F.col(t) for t in M.EVENT_TYPES), F.lit(0)).cast("long"))
 
 
@@ -97,14 +97,12 @@ FROM {WIDE} w GROUP BY 1
 
 def traffic_heatmap(star: Star, sel: Selection = ALL) -> DataFrame:
     """Events by ISO weekday (1 = Monday) and UTC hour of day."""
-    return (
-        star.selected_facts(sel)
-        .groupBy(
-            (F.weekday("event_ts") + 1).cast("int").alias("day_of_week"),
-            F.hour("event_ts").cast("int").alias("hour_of_day"),
-        )
-        .agg(F.count(F.lit(1)).alias("event_count"))
+    cells = star.by_keys(
+        sel,
+        (F.weekday("event_ts") + 1).cast("int").alias("day_of_week"),
+        F.hour("event_ts").cast("int").alias("hour_of_day"),
     )
+    return cells.groupBy("day_of_week", "hour_of_day").agg(F.sum("events").alias("event_count"))
 
 
 TRAFFIC_HEATMAP_SQL = f"""
@@ -150,12 +148,11 @@ FROM g LEFT JOIN h USING (day_of_week, hour_of_day)
 
 def service_mix(star: Star, sel: Selection = ALL) -> DataFrame:
     """Events per service type, largest first."""
-    return (
-        star.selected_facts(sel)
-        .groupBy("event_type")
-        .agg(F.count(F.lit(1)).alias("event_count"))
-        .orderBy(F.desc("event_count"), "event_type")
-    )
+    return _mix(star, sel).orderBy(F.desc("event_count"), "event_type")
+
+
+def _mix(star: Star, sel: Selection) -> DataFrame:
+    return star.by_keys(sel, "event_type").groupBy("event_type").agg(F.sum("events").alias("event_count"))
 
 
 SERVICE_MIX_SQL = f"""
@@ -165,8 +162,8 @@ SELECT event_type, count(*) AS event_count FROM {WIDE} w GROUP BY 1 ORDER BY 2 D
 
 def service_share(star: Star, sel: Selection = ALL) -> DataFrame:
     """Service mix with each type's share of all events, in percent to one decimal."""
-    mix = star.selected_facts(sel).groupBy("event_type").agg(F.count(F.lit(1)).alias("event_count"))
-    total = star.selected_facts(sel).agg(F.count(F.lit(1)).alias("n"))
+    mix = _mix(star, sel)
+    total = mix.agg(F.sum("event_count").alias("n"))
     return mix.withColumn(
         "share_pct", exact_ratio(F.col("event_count") * 100, total.scalar(), 1)
     ).orderBy(F.desc("event_count"), "event_type")
@@ -180,9 +177,15 @@ FROM m ORDER BY event_count DESC, event_type
 """
 
 
-def _by_tower(star: Star, sel: Selection, extra=()) -> DataFrame:
-    """Selected usage per tower key, before any attribute is attached."""
-    return star.by_keys(sel, "tower_key", extra=extra)
+def _by_tower(star: Star, sel: Selection, extra=(), final=()) -> DataFrame:
+    """Selected usage per tower key, before any attribute is attached.
+
+    ``extra`` aggregates run on events (per subscriber cell), ``final`` ones
+    combine the cells of a tower; ``subscribers`` counts its cells, one per
+    distinct subscriber.
+    """
+    cells = star.by_keys(sel, "tower_key", extra=extra)
+    return cells.groupBy("tower_key").agg(*M.resum(), F.count(F.lit(1)).alias("subscribers"), *final)
 
 
 def regional_performance(star: Star, sel: Selection = ALL) -> DataFrame:
@@ -192,7 +195,7 @@ def regional_performance(star: Star, sel: Selection = ALL) -> DataFrame:
     regions; active towers are the tower rows of a region, so the distinct
     count needs no second pass over the events.
     """
-    towers = star.selected_towers(sel).select("tower_key", "region")
+    towers = star.towers.select("tower_key", "region")
     per_tower = _by_tower(star, sel).join(towers, "tower_key")
     return (
         per_tower.groupBy("region")
@@ -216,14 +219,14 @@ FROM {WIDE} w GROUP BY region ORDER BY event_count DESC, region
 """
 
 
-def _tower_rows(star: Star, sel: Selection, extra=()) -> DataFrame:
-    towers = star.selected_towers(sel).select("tower_key", "cell_tower_id", "region", "latitude", "longitude")
-    return _by_tower(star, sel, extra).join(towers, "tower_key")
+def _tower_rows(star: Star, sel: Selection, extra=(), final=()) -> DataFrame:
+    towers = star.towers.select("tower_key", "cell_tower_id", "region", "latitude", "longitude")
+    return _by_tower(star, sel, extra, final).join(towers, "tower_key")
 
 
 def tower_summary(star: Star, sel: Selection = ALL) -> DataFrame:
     """Per tower with traffic: position, events, unique subscribers, MB, minutes, messages."""
-    rows = _tower_rows(star, sel, extra=[F.count_distinct("subscriber_key").alias("unique_subscribers")])
+    rows = _tower_rows(star, sel).withColumnRenamed("subscribers", "unique_subscribers")
     return rows.select(
         "cell_tower_id",
         "region",
@@ -251,12 +254,9 @@ def tower_detail(star: Star, sel: Selection = ALL) -> DataFrame:
     rows = _tower_rows(
         star,
         sel,
-        extra=[
-            F.count_distinct("subscriber_key").alias("unique_subscribers"),
-            F.min("event_ts").alias("first_event_utc"),
-            F.max("event_ts").alias("last_event_utc"),
-        ],
-    )
+        extra=[F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts")],
+        final=[F.min("first_ts").alias("first_event_utc"), F.max("last_ts").alias("last_event_utc")],
+    ).withColumnRenamed("subscribers", "unique_subscribers")
     return rows.select(
         "cell_tower_id",
         "region",
@@ -390,13 +390,13 @@ def approx_daily_subscribers(star: Star, sel: Selection = ALL, rsd: float = 0.01
     (day, region, subscriber); ``rsd=0.01`` keeps the estimate well within 5%
     of the exact count.
     """
-    towers = star.selected_towers(sel).select("tower_key", "region")
-    facts = star.selected_facts(sel).select(F.to_date("event_ts").alias("day"), "tower_key", "subscriber_key")
+    towers = star.towers.select("tower_key", "region")
+    cells = star.by_keys(sel, F.to_date("event_ts").alias("day"), "tower_key")
     return (
-        facts.join(towers, "tower_key")
+        cells.join(towers, "tower_key")
         .groupBy("day", "region")
         .agg(
-            F.count(F.lit(1)).alias("event_count"),
+            F.sum("events").alias("event_count"),
             F.approx_count_distinct("subscriber_key", rsd).alias("active_subscribers"),
         )
     )
@@ -410,18 +410,8 @@ FROM {WIDE} w GROUP BY 1, 2
 
 def daily_network_report(star: Star, load_metrics: DataFrame) -> DataFrame:
     """Per UTC day with traffic: the network KPIs plus the load quality recorded that day."""
-    kpis = (
-        star.selected_facts(ALL)
-        .groupBy(F.to_date("event_ts").alias("day"))
-        .agg(
-            F.count(F.lit(1)).alias("total_events"),
-            M.gb(M.sum_bytes()).alias("data_gb"),
-            M.minutes(M.sum_duration()).alias("voice_minutes"),
-            M.sum_sms().alias("sms_messages"),
-            F.count_distinct("tower_key").alias("active_towers"),
-            F.count_distinct("subscriber_key").alias("active_subscribers"),
-        )
-    )
+    cells = star.by_keys(ALL, F.to_date("event_ts").alias("day"), "tower_key")
+    kpis = cells.groupBy("day").agg(*_kpis())
     quality = load_metrics.groupBy(F.to_date("run_start").alias("day")).agg(
         F.count(F.lit(1)).alias("recorded_intervals"),
         F.sum("quarantine_rows").alias("q"),

@@ -83,24 +83,35 @@ class Star:
         )
 
     # -- pre-aggregates ---------------------------------------------------
-    def by_keys(self, sel: Selection, *keys: str, extra=()) -> DataFrame:
-        """Selected facts aggregated by fact columns ``keys``.
-
-        Columns: the keys, ``events``, ``bytes``, ``duration``, ``sms`` and any
-        ``extra`` aggregate columns.
+    def by_keys(self, sel: Selection, *keys, extra=()) -> DataFrame:
+        """Selected usage reduced to cells of one subscriber and the given ``keys``.
+
+        Columns: ``subscriber_key``, the keys, ``events``, ``bytes``,
+        ``duration``, ``sms`` and any ``extra`` aggregates. Tower membership
+        is checked per event against the tower keys (a small, fixed-size
+        dimension); subscriber membership only after the events have been
+        reduced to cells, so the join with a large subscriber dimension sees
+        cells instead of events, and a hot subscriber's events are combined
+        map-side before any shuffle. Reports re-aggregate the cells to their
+        own grain; distinct subscribers are the distinct ``subscriber_key``
+        values of the cells.
         """
-        return self.selected_facts(sel).groupBy(*keys).agg(*M.usage_sums(), *extra)
+        towers = self.selected_towers(sel).select("tower_key")
+        facts = self.facts.where(sel.fact_predicate()).join(towers, "tower_key", "left_semi")
+        cells = facts.groupBy("subscriber_key", *keys).agg(*M.usage_sums(), *extra)
+        subs = self.selected_subscribers(sel).select("subscriber_key")
+        return cells.join(subs, "subscriber_key", "left_semi")
 
     def cells(self, sel: Selection = ALL) -> DataFrame:
-        """Usage aggregated by subscriber, tower and event type, with attributes.
+        """Usage by subscriber, tower and event type, with the dimension attributes.
 
-        The grain of every exploration report: it keeps ``subscriber_key`` so
-        distinct subscriber counts stay exact, while holding at most one row
-        per subscriber, tower and service instead of one per event.
+        The grain of every exploration report: at most one row per subscriber,
+        tower and service instead of one per event, with ``subscriber_key``
+        kept so distinct subscriber counts stay exact.
         """
-        base = self.by_keys(sel, "subscriber_key", "tower_key", "event_type")
-        subs = self.selected_subscribers(sel).select("subscriber_key", "subscriber_id", "plan_type", "city")
-        towers = self.selected_towers(sel).select("tower_key", "cell_tower_id", "region")
+        base = self.by_keys(sel, "tower_key", "event_type")
+        subs = self.subscribers.select("subscriber_key", "subscriber_id", "plan_type", "city")
+        towers = self.towers.select("tower_key", "cell_tower_id", "region")
         return base.join(subs, "subscriber_key").join(towers, "tower_key")
 
 
