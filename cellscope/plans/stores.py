@@ -99,11 +99,19 @@ class FactStore:
         return {s: found.get(s.astimezone(UTC), 0) for s in starts}
 
     # -- writing ----------------------------------------------------------
+    def _writers(self) -> int:
+        """Writer tasks for a full write: an explicit count, which AQE does not coalesce."""
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
     def create(self, facts: DataFrame) -> None:
-        """Write a fact table into the interval layout, replacing any store at ``root``."""
+        """Write a fact table into the interval layout, replacing any store at ``root``.
+
+        Rows are hash-partitioned by interval, so each interval folder is
+        written by one task (one file per interval, not one per input split).
+        """
         (
             self.with_parts(facts)
-            .repartition(*PARTS)
+            .repartition(self._writers(), *PARTS)
             .write.mode("overwrite")
             .partitionBy(*PARTS)
             .parquet(self.root)
@@ -116,7 +124,7 @@ class FactStore:
         """
         (
             self.with_parts(facts)
-            .repartition(*PARTS)
+            .repartition(self._writers(), *PARTS)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*PARTS)

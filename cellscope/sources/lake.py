@@ -19,6 +19,11 @@ PARTITIONS = ("date", "hour", "minute")
 LEAF_PATTERN = r"date=([0-9]{4}-[0-9]{2}-[0-9]{2})/hour=([0-9]{2})/minute=([0-9]{2})"
 
 
+def _writers(df: DataFrame) -> int:
+    """Writer tasks: an explicit count, which AQE does not coalesce into one task."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def _with_partitions(df: DataFrame, start_col: str = "run_start") -> DataFrame:
     parts = partition_values(F.col(start_col))
     return df.select(
@@ -32,13 +37,13 @@ def _with_partitions(df: DataFrame, start_col: str = "run_start") -> DataFrame:
 def land_raw(lines: DataFrame, root: str, max_records_per_file: int = 1_000_000) -> None:
     """Write ``raw_record`` lines verbatim as gzip text under their interval folders.
 
-    Each interval's lines are shuffled to the same writer task (so one interval
-    is not scattered over many small files); intervals landed again replace
-    their folder only.
+    Each interval's lines are hash-partitioned to one writer task (so an
+    interval is not scattered over many small files, and no single task
+    writes every interval); intervals landed again replace their folder only.
     """
     out = _with_partitions(lines.select("raw_record", "run_start"))
     (
-        out.repartition(*PARTITIONS)
+        out.repartition(_writers(out), *PARTITIONS)
         .select("raw_record", *PARTITIONS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -94,7 +99,7 @@ def write_quarantine(quarantine: DataFrame, root: str, empty_intervals: list[dat
     starts = F.to_timestamp(F.col("run_start_utc"), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     out = _with_partitions(quarantine.withColumn("_start", starts), "_start").drop("_start")
     (
-        out.repartition(*PARTITIONS)
+        out.repartition(_writers(out), *PARTITIONS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "gzip")
