@@ -471,7 +471,7 @@ def transitions(readings: DataFrame, rules: DataFrame) -> DataFrame:
         "threshold",
         F.when(F.col("metric").isin(names), F.col("metric")).otherwise(F.lit("")).alias("metric_key"),
     )
-    evaluated = values.join(F.broadcast(keyed), "metric_key").withColumn("triggered", _triggered())
+    evaluated = values.join(keyed, "metric_key").withColumn("triggered", _triggered())
     w = Window.partitionBy("rule_id").orderBy("reading_hour")
     previous = F.lag("triggered", 1, False).over(w)
     return evaluated.select(

@@ -100,11 +100,23 @@ def dimension_misses(
         F.col("date_key").alias("cal_key"), F.lit(True).alias("in_calendar")
     )
     valid = intake.typed_valid_events(raw, minutes)
-    keyed = resolve_keys(valid, subscribers, towers).join(cal, F.col("date_key") == F.col("cal_key"), "left")
+    day = F.date_format("event_ts", "yyyyMMdd").cast("int").alias("date_key")
+    pairs = valid.groupBy("run_start", "subscriber_id", "cell_tower_id", day).agg(F.count(F.lit(1)).alias("n"))
+    subs = subscribers.select("subscriber_id", "subscriber_key")
+    tws = towers.select("cell_tower_id", "tower_key")
+    keyed = (
+        pairs.join(subs, "subscriber_id", "left")
+        .join(tws, "cell_tower_id", "left")
+        .join(cal, F.col("date_key") == F.col("cal_key"), "left")
+    )
+
+    def miss(cond):
+        return F.sum(F.when(cond, F.col("n")).otherwise(0)).cast("long")
+
     out = keyed.groupBy("run_start").agg(
-        F.count_if(F.col("subscriber_key").isNull()).alias("subscriber_misses"),
-        F.count_if(F.col("tower_key").isNull()).alias("tower_misses"),
-        F.count_if(F.col("in_calendar").isNull()).alias("date_misses"),
+        miss(F.col("subscriber_key").isNull()).alias("subscriber_misses"),
+        miss(F.col("tower_key").isNull()).alias("tower_misses"),
+        miss(F.col("in_calendar").isNull()).alias("date_misses"),
     )
     return out.withColumn(
         "abort", (F.col("subscriber_misses") + F.col("tower_misses") + F.col("date_misses")) > 0
@@ -112,27 +124,34 @@ def dimension_misses(
 
 
 def gate_counts(judged: DataFrame, subscribers: DataFrame, towers: DataFrame) -> DataFrame:
-    """Per interval: non-blank lines, quarantined, valid and valid-with-unknown-id lines."""
+    """Per interval: non-blank lines, quarantined, valid and valid-with-unknown-id lines.
+
+    Lines are first counted per interval and pair of ids (ids kept for valid
+    lines only), so the dimension lookups join a few rows per id pair rather
+    than every line, and a hot subscriber's lines are combined before the
+    shuffle.
+    """
+    valid = F.col("valid")
+    pairs = judged.groupBy(
+        "run_start",
+        F.when(valid, F.col("raw_subscriber_id")).alias("subscriber_id"),
+        F.when(valid, F.col("raw_cell_tower_id")).alias("cell_tower_id"),
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(~intake.is_blank(F.col("raw_record"))).alias("nonblank"),
+        F.count_if(~valid).alias("bad"),
+        F.count_if(valid).alias("good"),
+    )
     subs = subscribers.select("subscriber_id", F.lit(True).alias("_sub"))
     tws = towers.select("cell_tower_id", F.lit(True).alias("_twr"))
-    valid_ids = F.col("valid")
-    keyed = (
-        judged.select(
-            "run_start",
-            "valid",
-            intake.is_blank(F.col("raw_record")).alias("blank"),
-            F.when(valid_ids, F.col("raw_subscriber_id")).alias("subscriber_id"),
-            F.when(valid_ids, F.col("raw_cell_tower_id")).alias("cell_tower_id"),
-        )
-        .join(subs, "subscriber_id", "left")
-        .join(tws, "cell_tower_id", "left")
-    )
+    keyed = pairs.join(subs, "subscriber_id", "left").join(tws, "cell_tower_id", "left")
+    unknown = F.col("_sub").isNull() | F.col("_twr").isNull()
     return keyed.groupBy("run_start").agg(
-        F.count(F.lit(1)).alias("all_rows"),
-        F.count_if(~F.col("blank")).alias("raw_rows"),
-        F.count_if(~F.col("valid")).alias("quarantine_rows"),
-        F.count_if(F.col("valid")).alias("fact_rows"),
-        F.count_if(F.col("valid") & (F.col("_sub").isNull() | F.col("_twr").isNull())).alias("null_key_rows"),
+        F.sum("n").alias("all_rows"),
+        F.sum("nonblank").alias("raw_rows"),
+        F.sum("bad").alias("quarantine_rows"),
+        F.sum("good").alias("fact_rows"),
+        F.sum(F.when(unknown, F.col("good")).otherwise(0)).alias("null_key_rows"),
     )
 
 

@@ -148,29 +148,24 @@ def stream_alert_transitions(
 ):
     """Evaluate alert rules on hourly KPIs as fact files arrive.
 
-    Usage per hour and tower is a streaming aggregation (state store). Each
-    batch stores the changed hour-tower cells, rebuilds the hourly readings
-    from the newest cells, and re-evaluates every rule over the whole hourly
-    series, so each rule's triggered state carries across batches and late rows
-    that change an earlier hour are honoured. The result of the newest batch is
-    the current answer.
+    Usage per hour and tower is a streaming aggregation whose state holds one
+    row per hour and tower (bounded by the time span times the towers, not
+    by the rows). In complete mode each batch sees that whole state, rebuilds
+    the hourly readings and re-evaluates every rule over the hourly series,
+    so each rule's triggered state carries across batches and late rows that
+    change an earlier hour are honoured. The newest batch's result is the
+    current answer.
     """
     facts = _star_facts(_source(spark, source, FACT_SCHEMA, files_per_batch), subscribers, towers)
     cells = facts.groupBy(F.date_trunc("hour", "event_ts").alias("reading_hour"), "tower_key").agg(*M.usage_sums())
-    cell_sink = BatchSink(f"{sink}/cells")
     result_sink = BatchSink(f"{sink}/transitions")
-    cell_schema = cells.schema
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        cell_sink.write(batch, batch_id)
-        current = cell_sink.latest_per_key(spark, cell_schema, ["reading_hour", "tower_key"])
-        hourly = current.groupBy("reading_hour").agg(
-            *M.resum(), F.count(F.lit(1)).alias("active_towers")
-        )
+    def handle(state: DataFrame, batch_id: int) -> None:
+        hourly = state.groupBy("reading_hour").agg(*M.resum(), F.count(F.lit(1)).alias("active_towers"))
         readings = explore.readings_from_hourly(hourly, load_metrics, subscribers)
         result_sink.write(explore.transitions(readings, rules), batch_id)
 
-    return _run(cells.writeStream.outputMode("update").foreachBatch(handle), checkpoint, available_now)
+    return _run(cells.writeStream.outputMode("complete").foreachBatch(handle), checkpoint, available_now)
 
 
 def alert_transitions_result(spark: SparkSession, sink: str) -> DataFrame:
