@@ -57,7 +57,7 @@ def avg_usage_per_subscriber(star: Star, sel: Selection = ALL) -> DataFrame:
     """
     base_sel = Selection.of(plan=sel.plan, city=sel.city)
     base = star.selected_subscribers(base_sel).select("subscriber_key")
-    facts = star.facts.where(sel.date_predicate("event_ts") & F.col("event_type").isin("data", "voice"))
+    facts = star.dated_facts(sel).where(F.col("event_type").isin("data", "voice"))
     per_sub = facts.groupBy("subscriber_key").agg(
         F.sum(F.when(F.col("event_type") == "data", M.total_bytes())).alias("b"),
         F.count_if(F.col("event_type") == "data").alias("nd"),
@@ -126,7 +126,7 @@ def plan_data_consumption(star: Star, sel: Selection = ALL, keep_idle: bool = Tr
     or with ``keep_idle``, idle subscribers count with 0 MB.
     """
     subs = star.selected_subscribers(sel).select("subscriber_key", "plan_type")
-    data = star.facts.where(sel.date_predicate("event_ts") & (F.col("event_type") == "data"))
+    data = star.dated_facts(sel).where(F.col("event_type") == "data")
     per_sub = data.groupBy("subscriber_key").agg(M.sum_bytes().alias("b"), F.count(F.lit(1)).alias("n"))
     how = "left" if keep_idle or not sel.has_dates else "inner"
     joined = subs.join(per_sub, "subscriber_key", how)
@@ -313,7 +313,7 @@ def usage_per_subscriber(star: Star, sel: Selection = ALL) -> DataFrame:
     so idle subscribers stay with zeros.
     """
     subs = star.selected_subscribers(sel).select("subscriber_key", "subscriber_id", "plan_type", "city")
-    facts = star.facts.where(sel.fact_predicate())
+    facts = star.dated_facts(sel).where(sel.list_predicate(["event_type"]))
     per_sub = facts.groupBy("subscriber_key").agg(*M.usage_sums())
     zero = F.lit(0).cast("long")
     return subs.join(per_sub, "subscriber_key", "left").select(

@@ -599,3 +599,14 @@ SELECT count(*) AS total_events, {gb()} AS data_gb, {minutes()} AS voice_minutes
        'All live data' AS selection_text
 FROM {WIDE} w
 """
+
+
+def pivot_series(df: DataFrame, row: str, series: str, value: str, values=None) -> DataFrame:
+    """Long to wide: one row per ``row`` value, one column per ``series`` value, 0 where absent.
+
+    Pass the series ``values`` when they are known (event types, day types);
+    otherwise Spark first collects the distinct series values, which must be
+    few.
+    """
+    wide = df.groupBy(row).pivot(series, list(values) if values is not None else None).agg(F.sum(value))
+    return wide.fillna(0, subset=[c for c in wide.columns if c != row])

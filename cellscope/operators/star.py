@@ -53,6 +53,28 @@ class Star:
             read_table(spark, folder, "towers"),
         )
 
+    @classmethod
+    def from_store(cls, store, subscribers: DataFrame, towers: DataFrame) -> "Star":
+        """The star over an interval-partitioned fact store (``plans.stores.FactStore``).
+
+        Its ``ts_date`` folder column stays visible, so date selections prune
+        folders as well as row groups.
+        """
+        return cls(store.read_all(), subscribers, towers)
+
+    def _facts(self, sel: Selection) -> DataFrame:
+        return self.dated_facts(sel).where(sel.list_predicate(["event_type"]))
+
+    def dated_facts(self, sel: Selection) -> DataFrame:
+        """Facts in the selection's dates only (no other filter), pruning date folders when stored by interval."""
+        facts = self.facts.where(sel.date_predicate("event_ts"))
+        if "ts_date" in self.facts.columns:
+            if sel.date_from is not None:
+                facts = facts.where(F.col("ts_date") >= sel.date_from.isoformat())
+            if sel.date_to is not None:
+                facts = facts.where(F.col("ts_date") <= sel.date_to.isoformat())
+        return facts
+
     # -- row sets ---------------------------------------------------------
     def selected_subscribers(self, sel: Selection = ALL) -> DataFrame:
         return self.subscribers.where(sel.subscriber_predicate())
@@ -66,7 +88,7 @@ class Star:
         Equal to the inner star join restricted to fact columns, since both
         dimension keys are unique.
         """
-        facts = self.facts.where(sel.fact_predicate())
+        facts = self._facts(sel)
         subs = self.selected_subscribers(sel).select("subscriber_key")
         towers = self.selected_towers(sel).select("tower_key")
         return facts.join(subs, "subscriber_key", "left_semi").join(towers, "tower_key", "left_semi")
@@ -76,7 +98,7 @@ class Star:
         subs = self.selected_subscribers(sel).select("subscriber_key", "subscriber_id", "plan_type", "city")
         towers = self.selected_towers(sel).select("tower_key", "cell_tower_id", "region")
         return (
-            self.facts.where(sel.fact_predicate())
+            self._facts(sel)
             .join(subs, "subscriber_key")
             .join(towers, "tower_key")
             .select(*WIDE_COLUMNS)
@@ -97,7 +119,7 @@ class Star:
         values of the cells.
         """
         towers = self.selected_towers(sel).select("tower_key")
-        facts = self.facts.where(sel.fact_predicate()).join(towers, "tower_key", "left_semi")
+        facts = self._facts(sel).join(towers, "tower_key", "left_semi")
         cells = facts.groupBy("subscriber_key", *keys).agg(*M.usage_sums(), *extra)
         subs = self.selected_subscribers(sel).select("subscriber_key")
         return cells.join(subs, "subscriber_key", "left_semi")

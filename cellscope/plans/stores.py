@@ -136,6 +136,26 @@ class FactStore:
             if self.leaf_key(start) not in present:
                 self.spark.createDataFrame([], FACT_SCHEMA).write.mode("overwrite").parquet(self.leaf(start))
 
+    def replace_interval(self, facts: DataFrame, start: datetime, load_time: datetime | None = None) -> tuple[int, int]:
+        """Replace one interval's facts with ``facts`` and return (deleted, inserted) row counts.
+
+        ``facts`` are fact rows of that interval without ``load_ts``; they are
+        stamped with the load time. Other intervals' folders are not touched.
+        """
+        from cellscope.functions.intervals import interval_start as _start
+
+        stamp = F.lit(load_time or utc_now()).cast("timestamp")
+        # The new rows may be derived from the store itself; a reliable
+        # checkpoint cuts that lineage before the folder is overwritten.
+        rows = facts.withColumn("load_ts", stamp).select(*FACT_COLUMNS).checkpoint(eager=True)
+        outside = rows.where(_start(F.col("event_ts"), self.minutes) != F.lit(start).cast("timestamp")).limit(1).count()
+        if outside:
+            raise ValueError("replacement rows must all lie inside the interval")
+        deleted = self.rows_per_interval([start])[start]
+        inserted = rows.count()
+        self.replace(rows, [start])
+        return deleted, inserted
+
     @staticmethod
     def leaf_key(start: datetime) -> str:
         start = start.astimezone(UTC)

@@ -109,3 +109,34 @@ def test_land_raw_replaces_only_relanded_intervals(spark, small, scratch):
     assert counts == want
     leaf = lake.read_raw_interval(spark, scratch, parse_start(START))
     assert sorted(r.raw_record for r in leaf.collect()) == sorted(r.raw_record for r in one.collect())
+
+
+def test_replace_interval_reports_counts_and_keeps_other_intervals(spark, small, scratch):
+    wh = warehouse(spark, small, scratch)
+    start = parse_start("2026-07-13T00:00:00Z")
+    inside = F.col("event_ts") < F.lit("2026-07-13 00:10:00").cast("timestamp")
+    inside = inside & (F.col("event_ts") >= F.lit(start).cast("timestamp"))
+    before_other = rows(wh.facts.read().where(~inside))
+    old = wh.facts.read().where(inside).drop("load_ts")
+    n_old = old.count()
+    deleted, inserted = wh.facts.replace_interval(old.limit(1), start)
+    assert (deleted, inserted) == (n_old, min(n_old, 1))
+    assert wh.facts.read().where(inside).count() == min(n_old, 1)
+    assert rows(wh.facts.read().where(~inside)) == before_other
+
+
+def test_reports_over_the_store_prune_date_folders(spark, small, scratch):
+    from datetime import date
+
+    from cellscope.operators import network
+    from cellscope.operators.selection import Selection
+    from cellscope.operators.star import Star
+
+    wh = warehouse(spark, small, scratch)
+    star = Star.from_store(wh.facts, read_table(spark, small, "subscribers"), read_table(spark, small, "towers"))
+    sel = Selection.of(date(2026, 7, 12), date(2026, 7, 12))
+    df = network.network_kpis(star, sel)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ts_date" in plan
+    flat = Star(wh.facts.read(), star.subscribers, star.towers)
+    assert df.collect() == network.network_kpis(flat, sel).collect()
