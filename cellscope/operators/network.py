@@ -402,12 +402,6 @@ def approx_daily_subscribers(star: Star, sel: Selection = ALL, rsd: float = 0.01
     )
 
 
-APPROX_DAILY_SUBSCRIBERS_SQL = f"""
-SELECT CAST(event_ts AS DATE) AS day, region, count(*) AS event_count, count(DISTINCT subscriber_key) AS active_subscribers
-FROM {WIDE} w GROUP BY 1, 2
-"""
-
-
 def daily_network_report(star: Star, load_metrics: DataFrame) -> DataFrame:
     """Per UTC day with traffic: the network KPIs plus the load quality recorded that day."""
     cells = star.by_keys(ALL, F.to_date("event_ts").alias("day"), "tower_key")

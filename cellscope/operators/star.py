@@ -140,3 +140,12 @@ class Star:
 def usage_wide_view(star: Star, sel: Selection = ALL) -> DataFrame:
     """Materialise the star join under ``sel``: facts with their dimension attributes."""
     return star.wide(sel)
+
+
+USAGE_WIDE_VIEW_SQL = """
+SELECT f.event_id, timezone('UTC', f.event_ts) AS event_ts, f.event_type, f.duration_sec, f.sms_count, f.bytes_up,
+       f.bytes_down, s.subscriber_id, s.plan_type, s.city, t.cell_tower_id, t.region
+FROM usage_facts f
+JOIN subscribers s ON s.subscriber_key = f.subscriber_key
+JOIN towers t ON t.tower_key = f.tower_key
+"""

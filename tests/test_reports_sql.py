@@ -8,10 +8,10 @@ import duckdb
 import pytest
 
 from cellscope import entrypoints
-from cellscope.operators import customers, explore, gate, network, quality
+from cellscope.operators import customers, explore, gate, network, quality, star
 from cellscope.sources.tables import TABLES
 
-MODULES = (network, customers, explore, quality, gate)
+MODULES = (network, customers, explore, quality, gate, star)
 IGNORED = {"load_ts", "quarantine_ts"}
 
 
