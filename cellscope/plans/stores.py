@@ -103,15 +103,24 @@ class FactStore:
         """Writer tasks for a full write: an explicit count, which AQE does not coalesce."""
         return int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
+    def _spread(self, df: DataFrame) -> DataFrame:
+        """Range-partition rows by interval, then ``event_id``.
+
+        Small intervals stay in one writer task (one file each); an interval
+        holding a large share of all rows is split over several tasks by the
+        sampled ranges instead of landing in one.
+        """
+        return df.repartitionByRange(self._writers(), *PARTS, "event_id")
+
     def create(self, facts: DataFrame) -> None:
         """Write a fact table into the interval layout, replacing any store at ``root``.
 
-        Rows are hash-partitioned by interval, so each interval folder is
-        written by one task (one file per interval, not one per input split).
+        Rows are range-partitioned by interval (see :meth:`_spread`), so an
+        interval folder gets one file, or a few for a very large interval,
+        rather than one per input split.
         """
         (
-            self.with_parts(facts)
-            .repartition(self._writers(), *PARTS)
+            self._spread(self.with_parts(facts))
             .write.mode("overwrite")
             .partitionBy(*PARTS)
             .parquet(self.root)
@@ -123,8 +132,7 @@ class FactStore:
         Intervals with no new row get an empty folder, so their old rows go too.
         """
         (
-            self.with_parts(facts)
-            .repartition(self._writers(), *PARTS)
+            self._spread(self.with_parts(facts))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*PARTS)

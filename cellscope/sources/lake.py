@@ -19,9 +19,15 @@ PARTITIONS = ("date", "hour", "minute")
 LEAF_PATTERN = r"date=([0-9]{4}-[0-9]{2}-[0-9]{2})/hour=([0-9]{2})/minute=([0-9]{2})"
 
 
-def _writers(df: DataFrame) -> int:
-    """Writer tasks: an explicit count, which AQE does not coalesce into one task."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+def _spread(df: DataFrame, tie: str) -> DataFrame:
+    """Range-partition rows by interval folder, then by a hash of ``tie``.
+
+    Small intervals stay in one writer task (one file); an interval with a
+    large share of all lines is split over several tasks. The partition count
+    is explicit, so AQE does not coalesce everything into one task.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.repartitionByRange(n, *PARTITIONS, F.xxhash64(tie))
 
 
 def _with_partitions(df: DataFrame, start_col: str = "run_start") -> DataFrame:
@@ -37,13 +43,13 @@ def _with_partitions(df: DataFrame, start_col: str = "run_start") -> DataFrame:
 def land_raw(lines: DataFrame, root: str, max_records_per_file: int = 1_000_000) -> None:
     """Write ``raw_record`` lines verbatim as gzip text under their interval folders.
 
-    Each interval's lines are hash-partitioned to one writer task (so an
-    interval is not scattered over many small files, and no single task
-    writes every interval); intervals landed again replace their folder only.
+    Lines are range-partitioned by interval (so an interval is not scattered
+    over many small files, and a very large one is split over several
+    writers); intervals landed again replace their folder only.
     """
     out = _with_partitions(lines.select("raw_record", "run_start"))
     (
-        out.repartition(_writers(out), *PARTITIONS)
+        _spread(out, "raw_record")
         .select("raw_record", *PARTITIONS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -99,7 +105,7 @@ def write_quarantine(quarantine: DataFrame, root: str, empty_intervals: list[dat
     starts = F.to_timestamp(F.col("run_start_utc"), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     out = _with_partitions(quarantine.withColumn("_start", starts), "_start").drop("_start")
     (
-        out.repartition(_writers(out), *PARTITIONS)
+        _spread(out, "raw_record")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "gzip")
