@@ -151,12 +151,29 @@ def reasons(minutes: int = DEFAULT_MINUTES, run_start: str = "run_start") -> Col
     return F.concat(*[F.when(c, F.array(F.lit(r))).otherwise(none) for c, r in zip(checks, REASONS)])
 
 
+def spread_for_parsing(lines: DataFrame) -> DataFrame:
+    """Spread lines over all cores when they arrive in fewer splits than that.
+
+    Parsing is the costly step and runs per input split. Gzip files cannot
+    be split, so one interval's file is read by one task; a round-robin
+    repartition lets every core parse. Inputs with enough splits already
+    (any large scan) are left as they are, so no large shuffle is added.
+    """
+    if lines.isStreaming:
+        return lines
+    spark = lines.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def judge(lines: DataFrame, minutes: int = DEFAULT_MINUTES) -> DataFrame:
     """Lines with their typed fields, ``reasons`` and ``valid``.
 
     ``lines`` needs ``raw_record`` and ``run_start``; other columns pass through.
     """
-    typed = type_fields(parse_fields(lines))
+    typed = type_fields(parse_fields(spread_for_parsing(lines)))
     out = typed.withColumn("reasons", reasons(minutes))
     return out.withColumn("valid", F.size("reasons") == 0)
 
@@ -207,7 +224,7 @@ def assign_usage_intervals(raw: DataFrame, minutes: int = DEFAULT_MINUTES) -> Da
 
     Lines without a usable time are kept with nulls.
     """
-    typed = type_fields(parse_fields(raw))
+    typed = type_fields(parse_fields(spread_for_parsing(raw)))
     start = interval_start(F.col("ts"), minutes)
     return typed.select("file_name", "line_no", F.col("ts").alias("event_ts"), start.alias("interval_start")).select(
         "*", *partition_values(F.col("interval_start"))
