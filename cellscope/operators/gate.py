@@ -186,13 +186,15 @@ def interval_quality_gate(
 
 def quarantine_reason_counts(raw: DataFrame, minutes: int = DEFAULT_MINUTES) -> DataFrame:
     """Per interval and reason: lines listing it and their share of the interval's lines."""
-    judged = intake.judge(raw, minutes).select("run_start", "reasons")
+    # One aggregate per interval and reason list; both the per-reason counts
+    # and the interval totals come from it, so the lines are parsed once.
+    lists = intake.judge(raw, minutes).groupBy("run_start", "reasons").agg(F.count(F.lit(1)).alias("n"))
+    lines = lists.groupBy("run_start").agg(F.sum("n").alias("lines"))
     per_reason = (
-        judged.select("run_start", F.explode("reasons").alias("reason"))
+        lists.select("run_start", F.explode("reasons").alias("reason"), "n")
         .groupBy("run_start", "reason")
-        .agg(F.count(F.lit(1)).alias("line_count"))
+        .agg(F.sum("n").alias("line_count"))
     )
-    lines = judged.groupBy("run_start").agg(F.count(F.lit(1)).alias("lines"))
     return per_reason.join(lines, "run_start").select(
         "run_start", "reason", "line_count", exact_ratio(F.col("line_count") * 100, F.col("lines")).alias("share_pct")
     )
