@@ -39,6 +39,7 @@ def test_upsert_subscribers_matches_python_and_is_idempotent(spark, medium, scra
 
 
 def test_ranked_keys_are_dense_and_ordered(spark):
+    # made-up subscriber ids, spread over several partitions
     ids = spark.createDataFrame([(f"SUB-{i:06d}",) for i in range(997, 0, -7)], "subscriber_id string").repartition(5)
     from pyspark.sql import functions as F
 
