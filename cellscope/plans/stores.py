@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from cellscope.functions.intervals import DEFAULT_MINUTES, UTC, interval_start
 from cellscope.schemas import FACT_COLUMNS, FACT_SCHEMA
+from cellscope.sources.parallel import run_all
 
 PARTS = ("ts_date", "ts_slot")
 
@@ -140,9 +141,11 @@ class FactStore:
         )
         keyed = self.with_parts(facts).select(F.concat_ws("/", *PARTS).alias("k")).distinct()
         present = {r.k for r in keyed.collect()}
-        for start in starts:
-            if self.leaf_key(start) not in present:
-                self.spark.createDataFrame([], FACT_SCHEMA).write.mode("overwrite").parquet(self.leaf(start))
+        empty = self.spark.createDataFrame([], FACT_SCHEMA)
+        run_all(
+            lambda start: empty.write.mode("overwrite").parquet(self.leaf(start)),
+            [start for start in starts if self.leaf_key(start) not in present],
+        )
 
     def replace_interval(self, facts: DataFrame, start: datetime, load_time: datetime | None = None) -> tuple[int, int]:
         """Replace one interval's facts with ``facts`` and return (deleted, inserted) row counts.

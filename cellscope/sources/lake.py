@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.functions.intervals import leaf_path, partition_values
+from cellscope.sources.parallel import run_all
 
 PARTITIONS = ("date", "hour", "minute")
 LEAF_PATTERN = r"date=([0-9]{4}-[0-9]{2}-[0-9]{2})/hour=([0-9]{2})/minute=([0-9]{2})"
@@ -113,10 +114,12 @@ def write_quarantine(quarantine: DataFrame, root: str, empty_intervals: list[dat
         .json(root)
     )
     spark = quarantine.sparkSession
-    for start in empty_intervals:
-        spark.createDataFrame([], quarantine.schema).write.mode("overwrite").option("compression", "gzip").json(
-            leaf_path(root, start)
-        )
+    empty = spark.createDataFrame([], quarantine.schema)
+
+    def clear(start: datetime) -> None:
+        empty.write.mode("overwrite").option("compression", "gzip").json(leaf_path(root, start))
+
+    run_all(clear, empty_intervals)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
