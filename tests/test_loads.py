@@ -1,5 +1,7 @@
 """Interval loads: idempotent replacement, aborts that leave facts alone, gate and metrics, backfill."""
 
+import contextlib
+import io
 from datetime import datetime, timezone
 
 import pytest
@@ -25,6 +27,13 @@ def warehouse(spark, folder, root, subscribers=None):
     return wh
 
 
+def plan_text(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
+
+
 def rows(df):
     return sorted(map(repr, df.drop("load_ts").collect()))
 
@@ -136,7 +145,7 @@ def test_reports_over_the_store_prune_date_folders(spark, small, scratch):
     star = Star.from_store(wh.facts, read_table(spark, small, "subscribers"), read_table(spark, small, "towers"))
     sel = Selection.of(date(2026, 7, 12), date(2026, 7, 12))
     df = network.network_kpis(star, sel)
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(df)
     assert "PartitionFilters: [isnotnull(ts_date" in plan
     flat = Star(wh.facts.read(), star.subscribers, star.towers)
     assert df.collect() == network.network_kpis(flat, sel).collect()

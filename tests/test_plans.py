@@ -1,5 +1,7 @@
 """Physical plans: filters reach the scan, unused columns are not read, no Python runs per row."""
 
+import contextlib
+import io
 from datetime import date
 
 from cellscope.operators import network
@@ -9,7 +11,10 @@ from cellscope import entrypoints
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 def test_date_selection_is_pushed_to_the_fact_scan(spark, medium):
