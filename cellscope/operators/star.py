@@ -122,7 +122,10 @@ class Star:
         facts = self._facts(sel).join(towers, "tower_key", "left_semi")
         cells = facts.groupBy("subscriber_key", *keys).agg(*M.usage_sums(), *extra)
         subs = self.selected_subscribers(sel).select("subscriber_key")
-        return cells.join(subs, "subscriber_key", "left_semi")
+        # An inner join on the dimension's unique key keeps exactly the cells a
+        # semi join would, and unlike a semi join the optimizer does not push
+        # it back below the aggregate to the event grain.
+        return cells.join(subs, "subscriber_key")
 
     def cells(self, sel: Selection = ALL) -> DataFrame:
         """Usage by subscriber, tower and event type, with the dimension attributes.
