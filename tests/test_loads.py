@@ -149,3 +149,19 @@ def test_reports_over_the_store_prune_date_folders(spark, small, scratch):
     assert "PartitionFilters: [isnotnull(ts_date" in plan
     flat = Star(wh.facts.read(), star.subscribers, star.towers)
     assert df.collect() == network.network_kpis(flat, sel).collect()
+
+
+def test_loading_from_the_lake_equals_loading_from_the_table(spark, small, scratch):
+    raw = read_table(spark, small, "usage_raw")
+    lake.land_raw(raw, f"{scratch}/lake")
+    from_lake = lake.read_raw(spark, f"{scratch}/lake")
+    a = warehouse(spark, small, f"{scratch}/a")
+    b = warehouse(spark, small, f"{scratch}/b")
+    start, end = "2026-07-13T00:00:00Z", "2026-07-13T02:00:00Z"
+    got = L.backfill(from_lake, start, end, a).orderBy("run_start").collect()
+    want = L.backfill(raw, start, end, b).orderBy("run_start").collect()
+    assert [r.asDict() for r in got] == [r.asDict() for r in want]
+    assert rows(a.facts.read()) == rows(b.facts.read())
+    qa = lake.read_quarantine(spark, a.quarantine_root).drop("quarantine_ts")
+    qb = lake.read_quarantine(spark, b.quarantine_root).drop("quarantine_ts")
+    assert sorted(map(repr, qa.collect())) == sorted(map(repr, qb.collect()))
