@@ -75,6 +75,20 @@ class Star:
                 facts = facts.where(F.col("ts_date") <= sel.date_to.isoformat())
         return facts
 
+    def check(self, sel: Selection) -> Selection:
+        """Reject cities the subscriber dimension does not know.
+
+        The other fields have closed domains or id formats and are checked when
+        the selection is built; cities come from the data, so this runs one
+        small distinct query over the subscriber dimension.
+        """
+        if sel.city:
+            known = {r.city for r in self.subscribers.select("city").distinct().collect()}
+            unknown = [c for c in sel.city if c not in known]
+            if unknown:
+                raise ValueError(f"unknown city values: {unknown}")
+        return sel
+
     # -- row sets ---------------------------------------------------------
     def selected_subscribers(self, sel: Selection = ALL) -> DataFrame:
         return self.subscribers.where(sel.subscriber_predicate())

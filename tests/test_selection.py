@@ -43,3 +43,13 @@ def test_interval_start_must_be_aligned_utc():
     for bad in ("2026-07-14T09:15:00Z", "2026-07-14T09:20:00+02:00", "2026-07-14T09:20:00", "yesterday"):
         with pytest.raises(ValueError):
             parse_start(bad)
+
+
+def test_unknown_cities_are_rejected_against_the_dimension(spark, small):
+    from cellscope.operators.star import Star
+
+    star = Star.load(spark, small)
+    known = star.subscribers.select("city").first().city
+    assert star.check(Selection.of(city=[known])).city == (known,)
+    with pytest.raises(ValueError):
+        star.check(Selection.of(city=["Atlantis"]))
