@@ -81,6 +81,38 @@ def read_raw(spark: SparkSession, root: str) -> DataFrame:
     return df.select(F.col("value").alias("raw_record"), run_start_from_path().alias("run_start"))
 
 
+LAKE_TEXT_SCHEMA = "value string, date string, hour string, minute string"
+
+
+def _from_partitions(df: DataFrame) -> DataFrame:
+    start = F.to_timestamp(F.concat_ws(" ", "date", F.concat_ws(":", "hour", "minute", F.lit("00"))), "yyyy-MM-dd HH:mm:ss")
+    return df.select(F.col("value").alias("raw_record"), start.alias("run_start"))
+
+
+def stream_lines(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Landed lines as a stream: new gzip files under the interval folders, with their interval.
+
+    The folder names fill the ``date``, ``hour`` and ``minute`` columns of
+    the fixed schema; nothing is inferred.
+    """
+    reader = spark.readStream.schema(LAKE_TEXT_SCHEMA).option("pathGlobFilter", "part-*.gz")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _from_partitions(reader.text(root))
+
+
+def read_intervals(spark: SparkSession, root: str, starts) -> DataFrame:
+    """Every landed line of the given intervals, listing only their folders."""
+    leaves = [leaf_path(root, s) for s in starts]
+    df = (
+        spark.read.schema(LAKE_TEXT_SCHEMA)
+        .option("basePath", root.rstrip("/"))
+        .option("pathGlobFilter", "part-*.gz")
+        .text(leaves)
+    )
+    return _from_partitions(df)
+
+
 def read_raw_interval(spark: SparkSession, root: str, start: datetime) -> DataFrame:
     """One interval's landed lines; an interval without any line is an error."""
     leaf = leaf_path(root, start)

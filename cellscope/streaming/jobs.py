@@ -10,6 +10,7 @@ from cellscope.functions.intervals import parse_start
 from cellscope.operators import explore, intake
 from cellscope.plans.load import Warehouse, load_intervals
 from cellscope.schemas import FACT_SCHEMA, USAGE_RAW_SCHEMA
+from cellscope.sources import lake
 
 
 def _source(spark: SparkSession, path: str, schema, files_per_batch: int | None) -> DataFrame:
@@ -194,15 +195,32 @@ def stream_usage_ingest(
     files_per_batch: int | None = None,
     available_now=True,
     max_rate: float = 0.05,
+    layout: str = "parquet",
 ):
     """Load intervals as raw line files arrive, reloading each touched interval in full.
 
+    ``layout`` is ``"lake"`` for gzip text under ``date=/hour=/minute=``
+    folders (each touched interval is re-read from its own folder), or
+    ``"parquet"`` for files of ``usage_raw`` rows with their ``run_start``.
     A micro-batch only names the intervals it touched; each is then loaded
-    from every line landed for it so far (a static read of the source), so an
-    interval whose files span several batches ends up loaded from all of them.
-    Reloads replace, so replays add no duplicates.
+    from every line landed for it so far, so an interval whose files span
+    several batches ends up loaded from all of them. Reloads replace, so
+    replays add no duplicates.
     """
-    stream = _source(spark, source, USAGE_RAW_SCHEMA, files_per_batch)
+    if layout == "lake":
+        stream = lake.stream_lines(spark, source, files_per_batch)
+
+        def landed(starts):
+            return lake.read_intervals(spark, source, starts)
+
+    elif layout == "parquet":
+        stream = _source(spark, source, USAGE_RAW_SCHEMA, files_per_batch)
+
+        def landed(starts):
+            return spark.read.schema(USAGE_RAW_SCHEMA).parquet(source)
+
+    else:
+        raise ValueError("layout must be lake or parquet")
     out = BatchSink(sink)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -210,8 +228,7 @@ def stream_usage_ingest(
         starts = [parse_start(r.t) for r in stamps.collect()]
         if not starts:
             return
-        landed = spark.read.schema(USAGE_RAW_SCHEMA).parquet(source)
-        result = load_intervals(landed, starts, wh, max_rate, report_missing=False)
+        result = load_intervals(landed(starts), starts, wh, max_rate, report_missing=False)
         out.write(result, batch_id)
 
     return _run(stream.writeStream.foreachBatch(handle), checkpoint, available_now)

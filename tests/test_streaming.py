@@ -40,3 +40,26 @@ def test_traffic_trend_stream_counts_late_rows(spark, small, scratch):
         facts, "load_ts", scratch, lambda s, c, k: S.stream_traffic_trend(spark, s, subs, towers, c, k, files_per_batch=1)
     )
     assert same(S.traffic_trend_result(spark, sink), network.traffic_trend(Star.load(spark, small)))
+
+
+def test_ingest_from_the_lake_equals_a_backfill(spark, small, scratch):
+    from cellscope.plans import load as L
+    from cellscope.sources import lake
+
+    raw = read_table(spark, small, "usage_raw")
+    subs, towers = read_table(spark, small, "subscribers"), read_table(spark, small, "towers")
+    streamed = L.Warehouse.at(spark, f"{scratch}/streamed", subs, towers)
+    batch = L.Warehouse.at(spark, f"{scratch}/batch", subs, towers)
+    for wh in (streamed, batch):
+        wh.facts.create(read_table(spark, small, "usage_facts").where(F.col("event_ts") >= F.lit("2026-07-12").cast("timestamp")))
+    root, ckpt, sink = f"{scratch}/lake", f"{scratch}/ckpt", f"{scratch}/sink"
+    for wave in two_waves(raw, "run_start"):
+        lake.land_raw(wave, root)
+        S.stream_usage_ingest(spark, root, streamed, ckpt, sink, files_per_batch=20, layout="lake")
+    got = S.ingest_result(spark, sink)
+    want = L.backfill(raw, "2026-07-13T00:00:00Z", "2026-07-15T00:00:00Z", batch)
+    want = want.where(F.col("status") != "no_input").drop("deleted_rows")
+    assert same(got, want)
+    assert sorted(map(repr, streamed.facts.read().drop("load_ts").collect())) == sorted(
+        map(repr, batch.facts.read().drop("load_ts").collect())
+    )
