@@ -146,7 +146,8 @@ def _load(spark, judged, starts, wh, max_rate, minutes, load_time, report_missin
         new_facts = keyed.where(
             F.date_format("run_start", "yyyy-MM-dd HH:mm").isin([_key(s) for s in to_replace])
         ).withColumn("load_ts", F.lit(load_time).cast("timestamp"))
-        wh.facts.replace(new_facts.select(*FACT_COLUMNS), to_replace)
+        with_rows = [s for s in to_replace if (stats[_key(s)].good or 0) > 0]
+        wh.facts.replace(new_facts.select(*FACT_COLUMNS), to_replace, with_rows)
     # 4. gate and metrics
     results, metric_rows = [], []
     for s in starts:

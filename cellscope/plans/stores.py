@@ -127,10 +127,12 @@ class FactStore:
             .parquet(self.root)
         )
 
-    def replace(self, facts: DataFrame, starts) -> None:
+    def replace(self, facts: DataFrame, starts, with_rows=None) -> None:
         """Replace the listed intervals' folders with ``facts`` (rows of those intervals).
 
-        Intervals with no new row get an empty folder, so their old rows go too.
+        Intervals with no new row get an empty folder, so their old rows go
+        too. ``with_rows`` names the intervals that do have rows when the
+        caller already knows them; otherwise one small job finds them.
         """
         (
             self._spread(self.with_parts(facts))
@@ -139,8 +141,11 @@ class FactStore:
             .partitionBy(*PARTS)
             .parquet(self.root)
         )
-        keyed = self.with_parts(facts).select(F.concat_ws("/", *PARTS).alias("k")).distinct()
-        present = {r.k for r in keyed.collect()}
+        if with_rows is None:
+            keyed = self.with_parts(facts).select(F.concat_ws("/", *PARTS).alias("k")).distinct()
+            present = {r.k for r in keyed.collect()}
+        else:
+            present = {self.leaf_key(s) for s in with_rows}
         empty = self.spark.createDataFrame([], FACT_SCHEMA)
         run_all(
             lambda start: empty.write.mode("overwrite").parquet(self.leaf(start)),
