@@ -42,6 +42,10 @@ def daily_network_report(spark: SparkSession, folder: str) -> DataFrame:
     return N.daily_network_report(_star(spark, folder), read_table(spark, folder, "load_metrics"))
 
 
+def tower_busy_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return N.tower_busy_hours(_star(spark, folder))
+
+
 def traffic_trend(spark: SparkSession, folder: str) -> DataFrame:
     return N.traffic_trend(_star(spark, folder))
 
@@ -156,6 +160,10 @@ def quarantine_trend(spark: SparkSession, folder: str) -> DataFrame:
     return Q.quarantine_trend(read_table(spark, folder, "load_metrics"))
 
 
+def load_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.load_latency(read_table(spark, folder, "usage_facts"))
+
+
 # -- exploration -----------------------------------------------------------
 def cross_analysis(spark: SparkSession, folder: str) -> DataFrame:
     return X.cross_analysis(_star(spark, folder))

@@ -437,3 +437,43 @@ WITH k AS (
 SELECT k.*, coalesce(q.n, 0) AS recorded_intervals, {r('100 * q.q', 'q.r')} AS quarantine_rate_pct
 FROM k LEFT JOIN q USING (day)
 """
+
+
+def tower_busy_hours(star: Star, sel: Selection = ALL) -> DataFrame:
+    """Per tower with traffic: its busiest UTC hour of day and that hour's share of its events.
+
+    Ties go to the earlier hour. Usage is reduced per tower and hour first
+    (at most 24 rows per tower), then ``max_by`` picks the busiest hour.
+    """
+    cells = star.by_keys(sel, "tower_key", F.hour("event_ts").cast("int").alias("hour_of_day"))
+    per_hour = cells.groupBy("tower_key", "hour_of_day").agg(F.sum("events").alias("n"))
+    busiest = per_hour.groupBy("tower_key").agg(
+        F.max(F.struct(F.col("n"), (-F.col("hour_of_day")).alias("neg_hour"))).alias("top"),
+        F.sum("n").alias("event_count"),
+    )
+    towers = star.towers.select("tower_key", "cell_tower_id", "region")
+    return (
+        busiest.join(towers, "tower_key")
+        .select(
+            "cell_tower_id",
+            "region",
+            "event_count",
+            (-F.col("top.neg_hour")).cast("int").alias("busy_hour"),
+            F.col("top.n").alias("busy_hour_events"),
+            exact_ratio(F.col("top.n") * 100, F.col("event_count"), 1).alias("busy_hour_share_pct"),
+        )
+        .orderBy(F.desc("event_count"), "cell_tower_id")
+    )
+
+
+TOWER_BUSY_HOURS_SQL = f"""
+WITH h AS (
+  SELECT cell_tower_id, region, CAST(hour(event_ts) AS INTEGER) AS hr, count(*) AS n FROM {WIDE} w GROUP BY 1, 2, 3
+), t AS (
+  SELECT cell_tower_id, region, sum(n) AS event_count, arg_max(hr, n * 100 - hr) AS busy_hour, max(n) AS busy_hour_events
+  FROM h GROUP BY 1, 2
+)
+SELECT cell_tower_id, region, CAST(event_count AS BIGINT) AS event_count, busy_hour,
+       busy_hour_events, {r('100 * busy_hour_events', 'event_count', 1)} AS busy_hour_share_pct
+FROM t ORDER BY event_count DESC, cell_tower_id
+"""

@@ -60,3 +60,34 @@ SELECT timezone('UTC', run_start) AS interval_start, raw_rows, fact_rows, quaran
        {r('100 * quarantine_rows', 'raw_rows')} AS quarantine_rate_pct
 FROM load_metrics ORDER BY run_start
 """
+
+
+def load_latency(facts: DataFrame, sel: Selection = ALL, accuracy: int = 10000) -> DataFrame:
+    """How long facts took to reach the warehouse, per UTC day of the event.
+
+    Delay is ``load_ts - event_ts`` in seconds. Quantiles use
+    ``percentile_approx`` (a mergeable sketch per partition, rank error about
+    1/``accuracy``); counts and the maximum are exact. ``late_rows`` counts
+    facts loaded a day or more after their event.
+    """
+    delay = (F.unix_seconds("load_ts") - F.unix_seconds("event_ts")).alias("delay")
+    rows = facts.where(sel.date_predicate("event_ts")).select(F.to_date("event_ts").alias("day"), delay)
+    q = F.percentile_approx("delay", [0.5, 0.95], accuracy)
+    return (
+        rows.groupBy("day")
+        .agg(
+            F.count(F.lit(1)).alias("fact_rows"),
+            q.alias("q"),
+            F.max("delay").alias("max_delay_sec"),
+            F.count_if(F.col("delay") >= 86400).alias("late_rows"),
+        )
+        .select(
+            "day",
+            "fact_rows",
+            F.col("q")[0].alias("p50_delay_sec"),
+            F.col("q")[1].alias("p95_delay_sec"),
+            "max_delay_sec",
+            "late_rows",
+        )
+        .orderBy("day")
+    )
