@@ -1,12 +1,13 @@
 """The usage star schema: facts with their subscriber and tower dimensions.
 
 Reports never join the full fact table to wide dimension rows when they can
-avoid it. The selection's dimension filters become semi joins on the surrogate
-keys (the key columns alone are small, so AQE broadcasts them when their
-measured size allows and falls back to a shuffled join otherwise), the facts
-are aggregated by key with map-side partial aggregation -- which also
-flattens hot keys, such as one subscriber with a tenth of all traffic -- and
-only the aggregated rows meet the dimension attributes.
+avoid it. Tower membership (and the tower part of a selection) is a semi join
+of the events with the tower keys -- a small, fixed-size dimension that
+adaptive execution broadcasts after measuring it. The events are then reduced
+to cells of one subscriber and the report's keys with map-side partial
+aggregation, which also flattens hot keys such as one subscriber with a large
+share of all traffic, and only the cells meet the subscriber dimension, whose
+size grows with the data. Attributes are attached after the final aggregate.
 
 A fact belongs to the star only when both its subscriber and its tower have a
 dimension row; the keys of both dimensions are unique.
