@@ -315,6 +315,11 @@ COMPARE_METRICS = (
 )
 
 
+def _row(df: DataFrame, *columns: str) -> Column:
+    """An at-most-one-row frame as one struct-valued scalar subquery (null fields when empty)."""
+    return df.agg(F.struct(*[F.max(c).alias(c) for c in columns]).alias("r")).scalar()
+
+
 def _one(df: DataFrame, column: str) -> Column:
     """A scalar subquery over an at-most-one-row frame; null when it is empty."""
     return df.agg(F.max(column).alias(column)).scalar()
@@ -494,14 +499,17 @@ def executive_summary(star: Star, load_metrics: DataFrame, sel: Selection = ALL)
     quality = latest_quality(load_metrics, sel)
     base = C.subscriber_base(star, sel)
     avgs = C.avg_usage_per_active_user(star, sel)
+    q = _row(quality, "quarantine_rate_pct", "latest_interval")
+    b = _row(base, "total_subscribers", "active_subscribers")
+    a = _row(avgs, "avg_data_mb", "avg_voice_minutes")
     return net.select(
         "*",
-        _one(quality, "quarantine_rate_pct").alias("quarantine_rate_pct"),
-        _one(quality, "latest_interval").alias("latest_interval"),
-        _one(base, "total_subscribers").alias("total_subscribers"),
-        _one(base, "active_subscribers").alias("active_subscribers"),
-        _one(avgs, "avg_data_mb").alias("avg_data_mb"),
-        _one(avgs, "avg_voice_minutes").alias("avg_voice_minutes"),
+        q.getField("quarantine_rate_pct").alias("quarantine_rate_pct"),
+        q.getField("latest_interval").alias("latest_interval"),
+        b.getField("total_subscribers").alias("total_subscribers"),
+        b.getField("active_subscribers").alias("active_subscribers"),
+        a.getField("avg_data_mb").alias("avg_data_mb"),
+        a.getField("avg_voice_minutes").alias("avg_voice_minutes"),
         F.lit(sel.describe()).alias("selection_text"),
     )
 

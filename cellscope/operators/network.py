@@ -305,8 +305,8 @@ GROUP BY cell_tower_id, region ORDER BY event_count DESC, cell_tower_id
 def tower_intensity(star: Star, sel: Selection = ALL) -> DataFrame:
     """Coverage rows with traffic intensity and position scaled to 0-1 for a map.
 
-    The extremes come from one aggregate over the per-tower rows, used as
-    scalar subqueries; the span is floored at 0.001 degrees.
+    The extremes come from one aggregate over the per-tower rows, used as a
+    single struct-valued scalar subquery; the span is floored at 0.001 degrees.
     """
     cov = tower_coverage(star, sel)
     ext = cov.agg(
@@ -316,9 +316,9 @@ def tower_intensity(star: Star, sel: Selection = ALL) -> DataFrame:
         F.min("latitude").alias("y0"),
         F.max("latitude").alias("y1"),
     )
-    peak = ext.select("peak").scalar()
-    x0, x1 = ext.select("x0").scalar(), ext.select("x1").scalar()
-    y0, y1 = ext.select("y0").scalar(), ext.select("y1").scalar()
+    # one struct-valued subquery; every reference below reuses its result
+    e = ext.select(F.struct("peak", "x0", "x1", "y0", "y1").alias("e")).scalar()
+    peak, x0, x1, y0, y1 = (e.getField(f) for f in ("peak", "x0", "x1", "y0", "y1"))
     return cov.select(
         "cell_tower_id",
         "event_count",
