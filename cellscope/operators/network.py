@@ -7,7 +7,7 @@ input is bounded by the number of keys, not the number of events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellscope.functions import measures as M
@@ -115,20 +115,20 @@ FROM {WIDE} w GROUP BY 1, 2
 def heatmap_intensity(star: Star, sel: Selection = ALL) -> DataFrame:
     """All 168 weekday-by-hour cells, each scaled by the busiest cell.
 
-    The grid is generated by Spark; the 168-row heatmap is joined to it and
-    the largest count comes in as a scalar subquery.
+    The grid is generated by Spark and the heatmap joined to it; the largest
+    count is a window over the 168 cells, so the facts are aggregated once.
     """
     spark = star.facts.sparkSession
     grid = spark.range(7 * 24).select(
         (F.col("id") / 24).cast("int").alias("day_of_week_0"),
         (F.col("id") % 24).cast("int").alias("hour_of_day"),
     ).select((F.col("day_of_week_0") + 1).alias("day_of_week"), "hour_of_day")
-    heat = traffic_heatmap(star, sel)
-    filled = grid.join(heat, ["day_of_week", "hour_of_day"], "left").select(
+    filled = grid.join(traffic_heatmap(star, sel), ["day_of_week", "hour_of_day"], "left").select(
         "day_of_week", "hour_of_day", F.coalesce("event_count", F.lit(0)).alias("event_count")
     )
-    peak = heat.agg(F.greatest(F.coalesce(F.max("event_count"), F.lit(0)), F.lit(1)).alias("peak"))
-    return filled.withColumn("intensity", F.col("event_count") / peak.scalar())
+    # a window over the 168 grid cells: one pass over the facts, one small task
+    peak = F.greatest(F.max("event_count").over(Window.partitionBy()), F.lit(1))
+    return filled.withColumn("intensity", F.col("event_count") / peak)
 
 
 HEATMAP_INTENSITY_SQL = f"""
@@ -163,10 +163,11 @@ SELECT event_type, count(*) AS event_count FROM {WIDE} w GROUP BY 1 ORDER BY 2 D
 def service_share(star: Star, sel: Selection = ALL) -> DataFrame:
     """Service mix with each type's share of all events, in percent to one decimal."""
     mix = _mix(star, sel)
-    total = mix.agg(F.sum("event_count").alias("n"))
-    return mix.withColumn(
-        "share_pct", exact_ratio(F.col("event_count") * 100, total.scalar(), 1)
-    ).orderBy(F.desc("event_count"), "event_type")
+    # a window over the per-type rows (one per service type)
+    total = F.sum("event_count").over(Window.partitionBy())
+    return mix.withColumn("share_pct", exact_ratio(F.col("event_count") * 100, total, 1)).orderBy(
+        F.desc("event_count"), "event_type"
+    )
 
 
 SERVICE_SHARE_SQL = f"""
@@ -305,20 +306,16 @@ GROUP BY cell_tower_id, region ORDER BY event_count DESC, cell_tower_id
 def tower_intensity(star: Star, sel: Selection = ALL) -> DataFrame:
     """Coverage rows with traffic intensity and position scaled to 0-1 for a map.
 
-    The extremes come from one aggregate over the per-tower rows, used as a
-    single struct-valued scalar subquery; the span is floored at 0.001 degrees.
+    The extremes are windows over the per-tower rows; the span is floored at
+    0.001 degrees.
     """
     cov = tower_coverage(star, sel)
-    ext = cov.agg(
-        F.greatest(F.coalesce(F.max("event_count"), F.lit(0)), F.lit(1)).alias("peak"),
-        F.min("longitude").alias("x0"),
-        F.max("longitude").alias("x1"),
-        F.min("latitude").alias("y0"),
-        F.max("latitude").alias("y1"),
-    )
-    # one struct-valued subquery; every reference below reuses its result
-    e = ext.select(F.struct("peak", "x0", "x1", "y0", "y1").alias("e")).scalar()
-    peak, x0, x1, y0, y1 = (e.getField(f) for f in ("peak", "x0", "x1", "y0", "y1"))
+    # windows over the per-tower rows (at most one per tower of the fixed-size
+    # dimension): the facts are aggregated once
+    everywhere = Window.partitionBy()
+    peak = F.greatest(F.max("event_count").over(everywhere), F.lit(1))
+    x0, x1 = F.min("longitude").over(everywhere), F.max("longitude").over(everywhere)
+    y0, y1 = F.min("latitude").over(everywhere), F.max("latitude").over(everywhere)
     return cov.select(
         "cell_tower_id",
         "event_count",
