@@ -119,6 +119,18 @@ class Selection:
             raise ValueError("date_from must not be after date_to")
         return cls(date_from=start, date_to=end, **cleaned)
 
+    @classmethod
+    def from_params(cls, params: dict) -> "Selection":
+        """Build from request parameters: ``from``, ``to`` and comma-separated field lists.
+
+        Unknown parameter names are rejected like unknown values.
+        """
+        allowed = {"from", "to", *FIELDS}
+        unknown = set(params) - allowed
+        if unknown:
+            raise ValueError(f"unknown selection parameters: {sorted(unknown)}")
+        return cls.of(params.get("from"), params.get("to"), **{f: params.get(f) for f in FIELDS})
+
     # -- variations -------------------------------------------------------
     def values(self, name: str) -> tuple[str, ...]:
         return getattr(self, name)

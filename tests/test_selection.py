@@ -53,3 +53,10 @@ def test_unknown_cities_are_rejected_against_the_dimension(spark, small):
     assert star.check(Selection.of(city=[known])).city == (known,)
     with pytest.raises(ValueError):
         star.check(Selection.of(city=["Atlantis"]))
+
+
+def test_from_request_parameters():
+    sel = Selection.from_params({"from": "2026-07-12", "to": "2026-07-14", "region": "North, South", "plan": ""})
+    assert sel.region == ("North", "South") and sel.plan == () and sel.date_to == date(2026, 7, 14)
+    with pytest.raises(ValueError):
+        Selection.from_params({"regions": "North"})
