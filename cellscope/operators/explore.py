@@ -351,18 +351,53 @@ def _long(kpis: DataFrame, names, value: str) -> DataFrame:
     return kpis.select(F.expr(f"stack({len(names)}, {stack}) AS (metric, {value})"))
 
 
+def _side_kpis(side: str) -> list[Column]:
+    """Headline traffic KPIs of one side of a comparison, from flagged cells."""
+    flag = F.col(f"in_{side}")
+
+    def total(c: str) -> Column:
+        return F.sum(F.when(flag, F.col(c)))
+
+    return [
+        F.coalesce(total("events"), F.lit(0)).cast("double").alias(f"total_events_{side}"),
+        F.coalesce(M.gb(total("bytes")), F.lit(0)).cast("double").alias(f"data_gb_{side}"),
+        F.coalesce(M.minutes(total("duration")), F.lit(0)).cast("double").alias(f"voice_minutes_{side}"),
+        F.coalesce(total("sms"), F.lit(0)).cast("double").alias(f"sms_messages_{side}"),
+    ]
+
+
 def compare_kpis(star: Star, load_metrics: DataFrame, sel_a: Selection, sel_b: Selection) -> DataFrame:
-    """Six headline KPIs under two selections, with percentage change and direction."""
-    a = _long(headline_kpis(star, load_metrics, sel_a), COMPARE_METRICS, "value_a")
-    b = _long(headline_kpis(star, load_metrics, sel_b), COMPARE_METRICS, "value_b")
+    """Six headline KPIs under two selections, with percentage change and direction.
+
+    Both selections come from one pass over the events (flagged cells and
+    conditional sums); the subscriber base and the recorded quality are small
+    per-selection lookups.
+    """
+    cells = star.flagged_cells({"a": sel_a, "b": sel_b}, "tower_key")
+    traffic = cells.agg(*_side_kpis("a"), *_side_kpis("b"))
+    base = star.subscribers.agg(
+        *[
+            F.count_if(F.col("is_active") & sel.subscriber_predicate()).cast("double").alias(f"active_subscribers_{side}")
+            for side, sel in (("a", sel_a), ("b", sel_b))
+        ]
+    )
+    quality = {
+        side: _one(latest_quality(load_metrics, sel), "quarantine_rate_pct") for side, sel in (("a", sel_a), ("b", sel_b))
+    }
+    wide = traffic.select(
+        "*",
+        *[_one(base, f"active_subscribers_{s}").alias(f"active_subscribers_{s}") for s in ("a", "b")],
+        *[F.coalesce(quality[s], F.lit(0.0)).cast("double").alias(f"quarantine_rate_pct_{s}") for s in ("a", "b")],
+    )
+    stack = ", ".join(f"'{m}', `{m}_a`, `{m}_b`" for m in COMPARE_METRICS)
+    rows = wide.select(F.expr(f"stack({len(COMPARE_METRICS)}, {stack}) AS (metric, value_a, value_b)"))
     delta = (
         F.when(F.col("value_a") == 0, F.when(F.col("value_b") == 0, F.lit(0.0)).otherwise(F.lit(100.0)))
         .otherwise((F.col("value_b") - F.col("value_a")) / F.col("value_a") * 100)
     )
     order = F.array_position(F.array(*[F.lit(m) for m in COMPARE_METRICS]), F.col("metric"))
     return (
-        a.join(b, "metric")
-        .withColumn("delta_pct", delta)
+        rows.withColumn("delta_pct", delta)
         .withColumn(
             "direction",
             F.when(F.col("delta_pct") > 0.05, "up").when(F.col("delta_pct") < -0.05, "down").otherwise("flat"),
@@ -372,11 +407,23 @@ def compare_kpis(star: Star, load_metrics: DataFrame, sel_a: Selection, sel_b: S
 
 
 def compare_trend(star: Star, sel_a: Selection, sel_b: Selection, grain: str = "hour") -> DataFrame:
-    """Selection B's trend by type beside selection A's total on B's buckets."""
-    a = N.traffic_trend(star, sel_a, grain).groupBy("hour_utc").agg(F.sum("event_count").alias("a_total"))
-    b = N.traffic_trend(star, sel_b, grain)
-    return b.join(a, "hour_utc", "left").select(
-        "hour_utc", "event_type", "event_count", F.coalesce("a_total", F.lit(0)).cast("long").alias("a_total")
+    """Selection B's trend by type beside selection A's total on B's buckets.
+
+    One pass over the events: per bucket and type, conditional counts for A
+    and B; A's total per bucket is a window over that bucket's types.
+    """
+    if grain not in N.GRAINS:
+        raise ValueError(f"grain must be one of {N.GRAINS}, got {grain!r}")
+    cells = star.flagged_cells({"a": sel_a, "b": sel_b}, F.date_trunc(grain, "event_ts").alias("hour_utc"), "event_type")
+    per_type = cells.groupBy("hour_utc", "event_type").agg(
+        F.coalesce(F.sum(F.when(F.col("in_a"), F.col("events"))), F.lit(0)).alias("a_count"),
+        F.coalesce(F.sum(F.when(F.col("in_b"), F.col("events"))), F.lit(0)).alias("event_count"),
+    )
+    a_total = F.sum("a_count").over(Window.partitionBy("hour_utc"))
+    return (
+        per_type.withColumn("a_total", a_total.cast("long"))
+        .where(F.col("event_count") > 0)
+        .select("hour_utc", "event_type", "event_count", "a_total")
     )
 
 

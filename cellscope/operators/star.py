@@ -142,6 +142,31 @@ class Star:
         # it back below the aggregate to the event grain.
         return cells.join(subs, "subscriber_key")
 
+    def flagged_cells(self, selections: dict, *keys) -> DataFrame:
+        """Cells for several selections in one pass, with a boolean ``in_<name>`` per selection.
+
+        Events in any of the selections are read once; each cell records which
+        selections it belongs to, so reports compare selections with
+        conditional aggregates instead of one scan per selection. A cell can
+        belong to several selections.
+        """
+        names = list(selections)
+        any_fact = F.lit(False)
+        for sel in selections.values():
+            any_fact = any_fact | sel.fact_predicate()
+        towers = self.towers.select(
+            "tower_key", *[selections[n].tower_predicate().alias(f"_t_{n}") for n in names]
+        )
+        facts = self.facts.where(any_fact).join(towers, "tower_key")
+        flags = [(F.col(f"_t_{n}") & selections[n].fact_predicate()).alias(f"_f_{n}") for n in names]
+        cells = facts.groupBy("subscriber_key", *keys, *flags).agg(*M.usage_sums())
+        subs = self.subscribers.select(
+            "subscriber_key", *[selections[n].subscriber_predicate().alias(f"_s_{n}") for n in names]
+        )
+        joined = cells.join(subs, "subscriber_key")
+        keep = [c for c in cells.columns if not c.startswith("_f_")]
+        return joined.select(*keep, *[(F.col(f"_f_{n}") & F.col(f"_s_{n}")).alias(f"in_{n}") for n in names])
+
     def cells(self, sel: Selection = ALL) -> DataFrame:
         """Usage by subscriber, tower and event type, with the dimension attributes.
 

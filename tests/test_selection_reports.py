@@ -165,3 +165,22 @@ def test_value_search_skips_its_own_list(star, duck):
     same(explore.value_search(star, sel, "tower", "1", 5).select("value", "event_count"), duck, f"""
         SELECT cell_tower_id, count(*) AS n FROM {WIDE} w WHERE {where(sel, skip=("tower",))} AND cell_tower_id ILIKE '%1%'
         GROUP BY 1 ORDER BY n DESC, 1 LIMIT 5""")
+
+
+@pytest.mark.parametrize("i,j", [(0, 1), (2, 4), (3, 0), (1, 1)])
+def test_comparisons_equal_separate_reports(spark, medium, star, i, j):
+    from pyspark.sql import functions as F
+
+    from cellscope.sources.tables import read_table
+
+    a, b = SELECTIONS[i], SELECTIONS[j]
+    metrics = read_table(spark, medium, "load_metrics")
+    got = {r.metric: (r.value_a, r.value_b) for r in explore.compare_kpis(star, metrics, a, b).collect()}
+    ka = explore.headline_kpis(star, metrics, a).first().asDict()
+    kb = explore.headline_kpis(star, metrics, b).first().asDict()
+    assert got == {m: (ka[m], kb[m]) for m in explore.COMPARE_METRICS}
+    trend_a = network.traffic_trend(star, a).groupBy("hour_utc").agg(F.sum("event_count").alias("a_total"))
+    want = network.traffic_trend(star, b).join(trend_a, "hour_utc", "left").select(
+        "hour_utc", "event_type", "event_count", F.coalesce("a_total", F.lit(0)).cast("long").alias("a_total")
+    )
+    assert sorted(map(repr, explore.compare_trend(star, a, b).collect())) == sorted(map(repr, want.collect()))
