@@ -541,22 +541,36 @@ def alert_transitions(star: Star, load_metrics: DataFrame, rules: DataFrame) ->
 
 
 def executive_summary(star: Star, load_metrics: DataFrame, sel: Selection = ALL) -> DataFrame:
-    """One row: network KPIs, newest quality, subscriber base, per-user averages and the selection."""
-    net = N.network_kpis(star, sel).withColumnRenamed("active_subscribers", "subscribers_with_traffic")
-    quality = latest_quality(load_metrics, sel)
-    base = C.subscriber_base(star, sel)
-    avgs = C.avg_usage_per_active_user(star, sel)
-    q = _row(quality, "quarantine_rate_pct", "latest_interval")
-    b = _row(base, "total_subscribers", "active_subscribers")
-    a = _row(avgs, "avg_data_mb", "avg_voice_minutes")
-    return net.select(
-        "*",
+    """One row: network KPIs, newest quality, subscriber base, per-user averages and the selection.
+
+    The KPIs and the per-user averages share one aggregate over the
+    subscriber-by-tower cells (the averages divide the same sums by the
+    distinct subscribers); quality and the base are lookups in small tables.
+    """
+    sums = star.by_keys(sel, "tower_key").agg(
+        F.coalesce(F.sum("events"), F.lit(0)).alias("total_events"),
+        F.sum("bytes").alias("b"),
+        F.sum("duration").alias("d"),
+        F.sum("sms").alias("sms_messages"),
+        F.count_distinct("tower_key").alias("active_towers"),
+        F.count_distinct("subscriber_key").alias("subscribers_with_traffic"),
+    )
+    q = _row(latest_quality(load_metrics, sel), "quarantine_rate_pct", "latest_interval")
+    base = _row(C.subscriber_base(star, sel), "total_subscribers", "active_subscribers")
+    n = F.col("subscribers_with_traffic")
+    return sums.select(
+        "total_events",
+        M.gb(F.col("b")).alias("data_gb"),
+        M.minutes(F.col("d")).alias("voice_minutes"),
+        "sms_messages",
+        "active_towers",
+        "subscribers_with_traffic",
         q.getField("quarantine_rate_pct").alias("quarantine_rate_pct"),
         q.getField("latest_interval").alias("latest_interval"),
-        b.getField("total_subscribers").alias("total_subscribers"),
-        b.getField("active_subscribers").alias("active_subscribers"),
-        a.getField("avg_data_mb").alias("avg_data_mb"),
-        a.getField("avg_voice_minutes").alias("avg_voice_minutes"),
+        base.getField("total_subscribers").alias("total_subscribers"),
+        base.getField("active_subscribers").alias("active_subscribers"),
+        exact_ratio(F.col("b"), n * M.BYTES_PER_MB).alias("avg_data_mb"),
+        exact_ratio(F.col("d"), n * 60).alias("avg_voice_minutes"),
         F.lit(sel.describe()).alias("selection_text"),
     )
 

@@ -184,3 +184,25 @@ def test_comparisons_equal_separate_reports(spark, medium, star, i, j):
         "hour_utc", "event_type", "event_count", F.coalesce("a_total", F.lit(0)).cast("long").alias("a_total")
     )
     assert sorted(map(repr, explore.compare_trend(star, a, b).collect())) == sorted(map(repr, want.collect()))
+
+
+@pytest.mark.parametrize("i", range(len(SELECTIONS)))
+def test_executive_summary_equals_its_parts(spark, medium, star, i):
+    from cellscope.operators.quality import latest_quality
+    from cellscope.sources.tables import read_table
+
+    sel = SELECTIONS[i]
+    metrics = read_table(spark, medium, "load_metrics")
+    row = explore.executive_summary(star, metrics, sel).first().asDict()
+    kpis = network.network_kpis(star, sel).first().asDict()
+    kpis["subscribers_with_traffic"] = kpis.pop("active_subscribers")
+    quality = latest_quality(metrics, sel).first()
+    parts = {
+        **kpis,
+        "quarantine_rate_pct": quality.quarantine_rate_pct if quality else None,
+        "latest_interval": quality.latest_interval if quality else None,
+        **customers.subscriber_base(star, sel).first().asDict(),
+        **customers.avg_usage_per_active_user(star, sel).first().asDict(),
+    }
+    assert {k: v for k, v in row.items() if k != "selection_text"} == parts
+    assert row["selection_text"] == sel.describe()
