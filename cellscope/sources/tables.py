@@ -31,17 +31,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of ``folder``, with the session switched to UTC."""
     ensure_utc(spark)
     return spark.read.parquet(table_path(folder, name))
-
-
-class Tables:
-    """Lazy accessors for the tables of one folder."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-        ensure_utc(spark)
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLES:
-            return read_table(self.spark, self.folder, name)
-        raise AttributeError(name)

@@ -26,3 +26,14 @@ def test_load_latency_matches_brute_force(spark, medium):
             target = math.ceil(q * len(delays))
             assert hi > lo, "the quantile is one of the delays"
             assert lo - 1 <= target <= hi + 1, (day, q)
+
+
+def test_pivot_series_fills_missing_cells_with_zero(spark, medium):
+    from cellscope.operators import explore, network
+    from cellscope.operators.star import Star
+
+    star = Star.load(spark, medium)
+    long = network.traffic_trend(star, grain="day")
+    wide = explore.pivot_series(long, "hour_utc", "event_type", "event_count", ["data", "sms", "voice"])
+    want = network.traffic_trend_pivot(star, grain="day").drop("total")
+    assert sorted(map(repr, wide.collect())) == sorted(map(repr, want.collect()))
