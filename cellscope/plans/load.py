@@ -141,13 +141,21 @@ def _load(spark, judged, starts, wh, max_rate, minutes, load_time, report_missin
             verdict[s] = "replace"
     to_replace = [s for s in landed if verdict[s] == "replace"]
     # 3. replace facts
-    deleted = wh.facts.rows_per_interval(to_replace)
+    # An interval covers one or more of the store's slots (hour-long legacy
+    # intervals cover six ten-minute slots); all of them are replaced.
+    slots = {s: wh.facts.slots(s, minutes) for s in to_replace}
+    per_slot = wh.facts.rows_per_interval([t for s in to_replace for t in slots[s]])
+    deleted = {s: sum(per_slot[t] for t in slots[s]) for s in to_replace}
     if to_replace:
         new_facts = keyed.where(
             F.date_format("run_start", "yyyy-MM-dd HH:mm").isin([_key(s) for s in to_replace])
         ).withColumn("load_ts", F.lit(load_time).cast("timestamp"))
-        with_rows = [s for s in to_replace if (stats[_key(s)].good or 0) > 0]
-        wh.facts.replace(new_facts.select(*FACT_COLUMNS), to_replace, with_rows)
+        all_slots = [t for s in to_replace for t in slots[s]]
+        if minutes == wh.facts.minutes:
+            with_rows = [s for s in to_replace if (stats[_key(s)].good or 0) > 0]
+        else:
+            with_rows = None
+        wh.facts.replace(new_facts.select(*FACT_COLUMNS), all_slots, with_rows)
     # 4. gate and metrics
     results, metric_rows = [], []
     for s in starts:

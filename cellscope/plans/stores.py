@@ -13,7 +13,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +46,12 @@ class FactStore:
         start = start.astimezone(UTC)
         return f"{self.root}/ts_date={start:%Y-%m-%d}/ts_slot={start:%H%M}"
 
+    def slots(self, start: datetime, minutes: int) -> list[datetime]:
+        """The store's interval slots covered by the interval ``[start, start + minutes)``."""
+        if minutes % self.minutes:
+            raise ValueError(f"a {minutes}-minute interval does not cover whole {self.minutes}-minute slots")
+        return [start + timedelta(minutes=k * self.minutes) for k in range(minutes // self.minutes)]
+
     @staticmethod
     def leaf_filter(starts) -> F.Column:
         keys = [FactStore.leaf_key(s) for s in starts]

@@ -165,3 +165,26 @@ def test_loading_from_the_lake_equals_loading_from_the_table(spark, small, scrat
     qa = lake.read_quarantine(spark, a.quarantine_root).drop("quarantine_ts")
     qb = lake.read_quarantine(spark, b.quarantine_root).drop("quarantine_ts")
     assert sorted(map(repr, qa.collect())) == sorted(map(repr, qb.collect()))
+
+
+def test_hour_long_intervals_replace_all_their_slots(spark, small, scratch):
+    # legacy hour files: every line of an hour lands in the hour's folder
+    raw = read_table(spark, small, "usage_raw").withColumn("run_start", F.date_trunc("hour", "run_start"))
+    wh = warehouse(spark, small, scratch)
+    a, b = "2026-07-13T00:00:00Z", "2026-07-13T03:00:00Z"
+    lo, hi = F.lit(parse_start(a)).cast("timestamp"), F.lit(parse_start(b)).cast("timestamp")
+    inside = (F.col("event_ts") >= lo) & (F.col("event_ts") < hi)
+    outside_before = rows(wh.facts.read().where(~inside))
+    old_inside = wh.facts.read().where(inside).count()
+    result = L.backfill(raw, a, b, wh, minutes=60).orderBy("run_start").collect()
+    assert [r.run_start.hour for r in result] == [0, 1, 2]
+    assert all(r.status in ("loaded", "gate_failed") for r in result)
+    assert sum(r.deleted_rows for r in result) == old_inside
+    assert rows(wh.facts.read().where(~inside)) == outside_before
+    new = gate.resolve_fact_keys(
+        raw.where((F.col("run_start") >= lo) & (F.col("run_start") < hi)),
+        read_table(spark, small, "subscribers"),
+        read_table(spark, small, "towers"),
+        minutes=60,
+    )
+    assert rows(wh.facts.read().where(inside).drop("load_ts")) == rows(new)
