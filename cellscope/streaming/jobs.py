@@ -149,24 +149,46 @@ def stream_alert_transitions(
 ):
     """Evaluate alert rules on hourly KPIs as fact files arrive.
 
-    Usage per hour and tower is a streaming aggregation whose state holds one
-    row per hour and tower (bounded by the time span times the towers, not
-    by the rows). In complete mode each batch sees that whole state, rebuilds
-    the hourly readings and re-evaluates every rule over the hourly series,
-    so each rule's triggered state carries across batches and late rows that
-    change an earlier hour are honoured. The newest batch's result is the
-    current answer.
+    Usage per hour and tower is a streaming aggregation (update mode: each
+    batch emits the full current values of the cells it changed). A batch
+    appends those cells under their hour's folder, re-reads only the hours it
+    touched to rebuild their hourly readings, appends the readings, and
+    re-evaluates every rule over the hourly series (one row per hour). Each
+    rule's triggered state therefore carries across batches, late rows that
+    change an earlier hour are honoured, and a batch's cost follows the
+    hours it touched, not the stream's age. A replayed batch appends
+    identical rows again, which the newest-value reads ignore.
     """
     facts = _star_facts(_source(spark, source, FACT_SCHEMA, files_per_batch), subscribers, towers)
     cells = facts.groupBy(F.date_trunc("hour", "event_ts").alias("reading_hour"), "tower_key").agg(*M.usage_sums())
-    result_sink = BatchSink(f"{sink}/transitions")
+    root = sink.rstrip("/")
+    cells_root, readings_root = f"{root}/cells", f"{root}/readings"
+    result_sink = BatchSink(f"{root}/transitions")
 
-    def handle(state: DataFrame, batch_id: int) -> None:
-        hourly = state.groupBy("reading_hour").agg(*M.resum(), F.count(F.lit(1)).alias("active_towers"))
-        readings = explore.readings_from_hourly(hourly, load_metrics, subscribers)
+    def newest(df: DataFrame, keys) -> DataFrame:
+        values = [c for c in df.columns if c not in (*keys, "batch_id", "hour_key")]
+        picked = df.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+        return picked.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+    def handle(updates: DataFrame, batch_id: int) -> None:
+        hour_key = F.date_format("reading_hour", "yyyyMMddHH")
+        touched = [r.k for r in updates.select(hour_key.alias("k")).distinct().collect()]
+        if not touched:
+            return
+        (
+            updates.withColumn("batch_id", F.lit(batch_id)).withColumn("hour_key", hour_key)
+            .write.mode("append").partitionBy("hour_key").parquet(cells_root)
+        )
+        paths = [f"{cells_root}/hour_key={k}" for k in touched]
+        changed = spark.read.option("basePath", cells_root).parquet(*paths)
+        current = newest(changed, ["reading_hour", "tower_key"])
+        hourly = current.groupBy("reading_hour").agg(*M.resum(), F.count(F.lit(1)).alias("active_towers"))
+        hourly.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(readings_root)
+        series = newest(spark.read.parquet(readings_root), ["reading_hour"])
+        readings = explore.readings_from_hourly(series, load_metrics, subscribers)
         result_sink.write(explore.transitions(readings, rules), batch_id)
 
-    return _run(cells.writeStream.outputMode("complete").foreachBatch(handle), checkpoint, available_now)
+    return _run(cells.writeStream.outputMode("update").foreachBatch(handle), checkpoint, available_now)
 
 
 def alert_transitions_result(spark: SparkSession, sink: str) -> DataFrame:
