@@ -172,13 +172,18 @@ def stream_alert_transitions(
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         hour_key = F.date_format("reading_hour", "yyyyMMddHH")
-        touched = [r.k for r in updates.select(hour_key.alias("k")).distinct().collect()]
+        updates = updates.persist()  # used twice; do not run the batch's aggregation again
+        try:
+            touched = [r.k for r in updates.select(hour_key.alias("k")).distinct().collect()]
+            if touched:
+                (
+                    updates.withColumn("batch_id", F.lit(batch_id)).withColumn("hour_key", hour_key)
+                    .write.mode("append").partitionBy("hour_key").parquet(cells_root)
+                )
+        finally:
+            updates.unpersist()
         if not touched:
             return
-        (
-            updates.withColumn("batch_id", F.lit(batch_id)).withColumn("hour_key", hour_key)
-            .write.mode("append").partitionBy("hour_key").parquet(cells_root)
-        )
         paths = [f"{cells_root}/hour_key={k}" for k in touched]
         changed = spark.read.option("basePath", cells_root).parquet(*paths)
         current = newest(changed, ["reading_hour", "tower_key"])
