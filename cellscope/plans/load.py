@@ -86,7 +86,10 @@ def load_intervals(
     lines = raw.where(
         (F.col("run_start") >= F.lit(lo).cast("timestamp")) & (F.col("run_start") <= F.lit(hi).cast("timestamp"))
     )
-    if len(starts) != len(aligned_starts(lo, hi, minutes)) + 1:
+    if len(starts) == len(aligned_starts(lo, hi, minutes)) + 1:
+        # a contiguous range: keep only folders aligned to the interval length
+        lines = lines.where(F.unix_seconds("run_start") % (minutes * 60) == 0)
+    else:
         lines = lines.where(F.date_format("run_start", "yyyy-MM-dd HH:mm:ss").isin(keys))
     judged = intake.judge(lines, minutes).persist(StorageLevel.MEMORY_AND_DISK)
     try:

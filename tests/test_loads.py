@@ -188,3 +188,15 @@ def test_hour_long_intervals_replace_all_their_slots(spark, small, scratch):
         minutes=60,
     )
     assert rows(wh.facts.read().where(inside).drop("load_ts")) == rows(new)
+
+
+def test_unaligned_folders_are_left_alone(spark, small, scratch):
+    # ten-minute folders seen by an hourly backfill: only the on-the-hour folders count
+    raw = read_table(spark, small, "usage_raw")
+    wh = warehouse(spark, small, scratch)
+    result = L.backfill(raw, "2026-07-13T00:00:00Z", "2026-07-13T02:00:00Z", wh, minutes=60).collect()
+    hours = {parse_start("2026-07-13T00:00:00Z"), parse_start("2026-07-13T01:00:00Z")}
+    written = lake.read_quarantine(spark, wh.quarantine_root).select("run_start_utc").distinct().collect()
+    assert {parse_start(r.run_start_utc) for r in written} <= hours
+    lines = raw.where(F.minute("run_start") == 0).where(F.col("run_start") < F.lit("2026-07-13 02:00:00").cast("timestamp"))
+    assert sum(r.raw_rows for r in result) == lines.count()
