@@ -102,8 +102,9 @@ def dimension_misses(
     valid = intake.typed_valid_events(raw, minutes)
     day = F.date_format("event_ts", "yyyyMMdd").cast("int").alias("date_key")
     pairs = valid.groupBy("run_start", "subscriber_id", "cell_tower_id", day).agg(F.count(F.lit(1)).alias("n"))
-    subs = subscribers.select("subscriber_id", "subscriber_key")
-    tws = towers.select("cell_tower_id", "tower_key")
+    # one row per id: only whether an id is known matters here
+    subs = subscribers.select("subscriber_id", "subscriber_key").dropDuplicates(["subscriber_id"])
+    tws = towers.select("cell_tower_id", "tower_key").dropDuplicates(["cell_tower_id"])
     keyed = (
         pairs.join(subs, "subscriber_id", "left")
         .join(tws, "cell_tower_id", "left")
@@ -142,8 +143,10 @@ def gate_counts(judged: DataFrame, subscribers: DataFrame, towers: DataFrame) ->
         F.count_if(~valid).alias("bad"),
         F.count_if(valid).alias("good"),
     )
-    subs = subscribers.select("subscriber_id", F.lit(True).alias("_sub"))
-    tws = towers.select("cell_tower_id", F.lit(True).alias("_twr"))
+    # distinct ids: only whether an id is known matters, so a repeated id in a
+    # dimension cannot multiply the counts
+    subs = subscribers.select("subscriber_id").distinct().withColumn("_sub", F.lit(True))
+    tws = towers.select("cell_tower_id").distinct().withColumn("_twr", F.lit(True))
     keyed = pairs.join(subs, "subscriber_id", "left").join(tws, "cell_tower_id", "left")
     unknown = F.col("_sub").isNull() | F.col("_twr").isNull()
     return keyed.groupBy("run_start").agg(

@@ -51,3 +51,14 @@ def test_gate_threshold_is_inclusive(spark, small):
     assert row.failure == "quarantine_rate" and not row.passed
     above = gate.interval_quality_gate(raw, subs, towers, max_rate=some.quarantine_rate + 1e-9)
     assert above.where(F.col("run_start") == F.lit(some.run_start)).first().passed
+
+
+def test_repeated_dimension_ids_do_not_inflate_gate_counts(spark, small):
+    raw = read_table(spark, small, "usage_raw")
+    subs, towers = read_table(spark, small, "subscribers"), read_table(spark, small, "towers")
+    once = gate.interval_quality_gate(raw, subs, towers)
+    twice = gate.interval_quality_gate(raw, subs.unionByName(subs), towers.unionByName(towers))
+    assert sorted(map(repr, once.collect())) == sorted(map(repr, twice.collect()))
+    misses = gate.dimension_misses(raw, subs, towers)
+    misses_twice = gate.dimension_misses(raw, subs.unionByName(subs), towers.unionByName(towers))
+    assert sorted(map(repr, misses.collect())) == sorted(map(repr, misses_twice.collect()))
