@@ -30,6 +30,9 @@ def test_fact_scan_reads_only_needed_columns(spark, medium):
 
 
 def test_no_python_evaluation_in_any_report(spark, small):
-    for name in ("network_kpis", "tower_summary", "subscriber_detail", "facet_counts", "typed_valid_events", "interval_quality_gate", "alert_transitions"):
+    names = [n for n in dir(entrypoints) if not n.startswith("_") and callable(getattr(entrypoints, n))]
+    names = [n for n in names if getattr(getattr(entrypoints, n), "__module__", "") == entrypoints.__name__]
+    assert len(names) > 50
+    for name in names:
         text = plan_text(getattr(entrypoints, name)(spark, small))
-        assert "EvalPython" not in text and "PythonUDF" not in text, name
+        assert "EvalPython" not in text and "PythonUDF" not in text and "FlatMapGroupsInPandas" not in text, name
