@@ -79,7 +79,7 @@ def leaf_path(root: str, start: datetime) -> str:
 
 
 def aligned_starts(start: datetime, end: datetime, minutes: int = DEFAULT_MINUTES) -> list[datetime]:
-    """Every aligned start T with start <= T < end (driver-side, for small ranges)."""
+    """Every aligned start T with start <= T < end: one small value per interval (52,560 a year)."""
     out, step, t = [], timedelta(minutes=minutes), start
     while t < end:
         out.append(t)
