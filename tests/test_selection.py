@@ -60,3 +60,12 @@ def test_from_request_parameters():
     assert sel.region == ("North", "South") and sel.plan == () and sel.date_to == date(2026, 7, 14)
     with pytest.raises(ValueError):
         Selection.from_params({"regions": "North"})
+
+
+def test_dates_are_inclusive_utc_days(spark):
+    # made-up event times around the edges of a two-day selection
+    times = ["2026-07-11 23:59:59", "2026-07-12 00:00:00", "2026-07-13 23:59:59", "2026-07-14 00:00:00"]
+    df = spark.createDataFrame([(t,) for t in times], "t string").selectExpr("CAST(t AS timestamp) AS event_ts")
+    sel = Selection.of("2026-07-12", "2026-07-13")
+    kept = [str(r.event_ts) for r in df.where(sel.date_predicate("event_ts")).orderBy("event_ts").collect()]
+    assert kept == ["2026-07-12 00:00:00", "2026-07-13 23:59:59"]
