@@ -13,43 +13,87 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from .words import words
+
 
 class TokenBytes(dict):
     """The token ids of white-space-separated words, as little-endian 32-bit bytes.
 
-    For a tokenizer that drops white space and never joins words, a text's ids
-    are those of its words in a row. Most words repeat, so each is tokenized once;
-    the table starts anew when it holds ``most`` words.
+    For a tokenizer that drops white space and case and splits off punctuation, a
+    text's ids are those of its words in a row. Most words repeat, so each is tokenized
+    once, and new words go to the tokenizer together, with a control character between
+    them. The table starts anew when it holds ``most`` words.
     """
 
-    def __init__(self, path: str, most: int = 400_000):
+    _MARK = "\x01"
+
+    def __init__(self, path: str, most: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most = Tokenizer.from_file(path), most
+        self.mark = self.tokenizer.encode(self._MARK, add_special_tokens=False).ids
+
+    def _tokens(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= self.most:
+    def learn(self, words: set[bytes]) -> None:
+        """Tokenize the words that are not in the table."""
+        new = {w for w in words if w not in self}
+        if len(self) + len(new) > self.most:
             self.clear()
-        ids = self.tokenizer.encode(word.decode("utf-8", "surrogatepass"), add_special_tokens=False).ids
-        self[word] = out = np.array(ids, "<u4").tobytes()
-        return out
+            new = words
+        parts = {word: _parts(word) for word in new}
+        cores = sorted({part for both in parts.values() for part in both if part not in self})
+        plain = [c for c in cores if self._MARK.encode() not in c] if len(self.mark) == 1 else []
+        for start in range(0, len(plain), 10_000):
+            some = plain[start : start + 10_000]
+            ids = self._tokens(f" {self._MARK} ".join(c.decode("utf-8", "surrogatepass") for c in some))
+            ends = np.flatnonzero(ids == self.mark[0])
+            for core, own in zip(some, np.split(ids, ends), strict=True):
+                self[core] = own.tobytes() if core is some[0] else own[1:].tobytes()
+        for core in set(cores) - set(plain):
+            self[core] = self._tokens(core.decode("utf-8", "surrogatepass")).tobytes()
+        for word, both in parts.items():
+            self[word] = b"".join([self[part] for part in both])
+
+
+def _parts(word: bytes) -> tuple[bytes, ...]:
+    """A word in lower case, without a full stop or comma that ends it, and this mark."""
+    if b"<|" in word:  # may be a special token
+        return (word,)
+    low = word.lower()
+    if low[-1:] in (b".", b",") and low[:-1].decode("utf-8", "surrogatepass")[-1:].isalpha():
+        return low[:-1], low[-1:]
+    return (low,)
+
+
+@lru_cache(maxsize=1)
+def _table(path: str) -> TokenBytes:
+    """One table for all tasks of a Python worker."""
+    return TokenBytes(path)
 
 
 def _tokenize(path: str, length: int, end_id: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = TokenBytes(path)
+        table = _table(path)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                ids = b"".join([table[w] for w in (text or "").encode("utf-8", "surrogatepass").split()]) + end
+                found = words(text)
+                try:
+                    ids = b"".join([table[w] for w in found]) + end
+                except KeyError:
+                    table.learn(set(found))
+                    ids = b"".join([table[w] for w in found]) + end
                 for piece, start in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[start : start + 4 * length]
                     rows.append((doc_id, piece, start // 4, len(part) // 4, zlib.crc32(part)))
@@ -121,7 +165,7 @@ def pack_sequences(docs: DataFrame, tokenizer: str | None = None, size: int = 20
 
     ``tokenizer`` is the path of a Hugging Face tokenizer file on every machine
     (default: word_bpe_49k.json in the folder that TOKENIZER_DIR names); it must
-    drop white space and keep words apart. ``end_id`` follows each document, so null and empty
+    drop white space and case and split off punctuation. ``end_id`` follows each document, so null and empty
     texts take one token. Only documents longer than a sequence are cut. Returns one
     row per piece: doc_id, piece, start, length, ids_crc32, sequence_id and offset.
     Repeated rows are packed as often as they occur; other columns are ignored.
