@@ -28,40 +28,25 @@ class TokenBytes(dict):
 
     For a tokenizer that drops white space and case and splits off punctuation, a
     text's ids are those of its words in a row. Most words repeat, so each is tokenized
-    once, and new words go to the tokenizer together, with a control character between
-    them. The table starts anew when it holds ``most`` words.
+    once. The table starts anew when it holds ``most`` words.
     """
 
-    _MARK = "\x01"
-
     def __init__(self, path: str, most: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most = Tokenizer.from_file(path), most
-        self.mark = self.tokenizer.encode(self._MARK, add_special_tokens=False).ids
-
-    def _tokens(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
-    def learn(self, words: set[bytes]) -> None:
-        """Tokenize the words that are not in the table."""
-        new = {w for w in words if w not in self}
-        if len(self) + len(new) > self.most:
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= self.most:
             self.clear()
-            new = words
-        parts = {word: _parts(word) for word in new}
-        cores = sorted({part for both in parts.values() for part in both if part not in self})
-        plain = [c for c in cores if self._MARK.encode() not in c] if len(self.mark) == 1 else []
-        for start in range(0, len(plain), 10_000):
-            some = plain[start : start + 10_000]
-            ids = self._tokens(f" {self._MARK} ".join(c.decode("utf-8", "surrogatepass") for c in some))
-            ends = np.flatnonzero(ids == self.mark[0])
-            for core, own in zip(some, np.split(ids, ends), strict=True):
-                self[core] = own.tobytes() if core is some[0] else own[1:].tobytes()
-        for core in set(cores) - set(plain):
-            self[core] = self._tokens(core.decode("utf-8", "surrogatepass")).tobytes()
-        for word, both in parts.items():
-            self[word] = b"".join([self[part] for part in both])
+        parts = _parts(word)
+        if parts == (word,):
+            ids = self.tokenizer.encode(word.decode("utf-8", "surrogatepass"), add_special_tokens=False).ids
+            out = np.array(ids, "<u4").tobytes()
+        else:
+            out = b"".join([self[part] for part in parts])
+        self[word] = out
+        return out
 
 
 def _parts(word: bytes) -> tuple[bytes, ...]:
@@ -88,12 +73,7 @@ def _tokenize(path: str, length: int, end_id: int):
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                found = words(text)
-                try:
-                    ids = b"".join([table[w] for w in found]) + end
-                except KeyError:
-                    table.learn(set(found))
-                    ids = b"".join([table[w] for w in found]) + end
+                ids = b"".join([table[w] for w in words(text)]) + end
                 for piece, start in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[start : start + 4 * length]
                     rows.append((doc_id, piece, start // 4, len(part) // 4, zlib.crc32(part)))
