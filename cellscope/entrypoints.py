@@ -17,6 +17,8 @@ from cellscope.operators import intake as I
 from cellscope.operators import quality as Q
 from cellscope.operators import network as N
 from cellscope.operators.selection import ALL, Selection
+from cellscope.session import new_work_folder
+from cellscope.sources import lake
 from cellscope.sources.tables import read_table
 from cellscope.operators.star import Star, usage_wide_view as _wide
 
@@ -231,7 +233,10 @@ def typed_valid_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_usage_records(spark: SparkSession, folder: str) -> DataFrame:
-    return I.quarantine_usage_records(_raw(spark, folder))
+    """Write the quarantine under its interval folders in the shared work folder and read it back."""
+    rows, root = I.quarantine_usage_records(_raw(spark, folder)), new_work_folder(spark, "quarantine")
+    lake.write_quarantine(rows, root)
+    return lake.read_quarantine(spark, root).select(*rows.columns)
 
 
 def assign_usage_intervals(spark: SparkSession, folder: str) -> DataFrame:

@@ -184,10 +184,11 @@ def value_search(
         raise ValueError(f"q must be at most {MAX_TEXT} characters")
     if not 1 <= int(limit) <= 100:
         raise ValueError("limit must be between 1 and 100")
+    pattern = q.replace("\\", "\\\\")  # a backslash stands for itself
     free = sel.without(field)
     key, id_col = ("tower_key", "cell_tower_id") if field == "tower" else ("subscriber_key", "subscriber_id")
     dim = star.towers if field == "tower" else star.subscribers
-    ids = dim.where(F.col(id_col).ilike(f"%{q}%")).select(key, F.col(id_col).alias("value"))
+    ids = dim.where(F.col(id_col).ilike(f"%{pattern}%")).select(key, F.col(id_col).alias("value"))
     if field == "tower":
         cells = star.by_keys(free, "tower_key").join(ids.select(key), key, "left_semi")
     else:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellscope.functions.intervals import DEFAULT_MINUTES, interval_start, partition_values, utc_text
 from cellscope.schemas import CORRUPT_COLUMN, RAW_FIELDS, RAW_JSON_SCHEMA
@@ -60,6 +61,10 @@ JSON_OPTIONS = {
 }
 
 
+#: Stands after the line when it is parsed, to show that the line ended its object.
+_END = "~end~"
+
+
 def is_blank(col: Column) -> Column:
     """True for an empty line or one of white space only."""
     return col.rlike(BLANK)
@@ -71,16 +76,22 @@ def parse_fields(lines: DataFrame, record: str = "raw_record") -> DataFrame:
     A line that is not one strict JSON object is malformed and all its fields
     count as absent.
     """
-    parsed = F.from_json(F.col(record), RAW_JSON_SCHEMA, JSON_OPTIONS)
-    stripped = F.btrim(F.col(record), F.lit(JSON_SPACE))
-    shape = stripped.startswith("{") & stripped.endswith("}")
+    # As an element of an array, a line with anything after its object gives more
+    # elements or none, where a plain parse would ignore the rest.
+    fields = T.StructType([f for f in RAW_JSON_SCHEMA if f.name != CORRUPT_COLUMN])
+    options = {k: v for k, v in JSON_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
+    array = F.concat(F.lit("["), F.col(record), F.lit(f',{{"event_id":"{_END}"}}]'))
+    parsed = F.from_json(array, T.ArrayType(fields), options)
+    starts = F.btrim(F.col(record), F.lit(JSON_SPACE)).startswith("{")
     # The parse is produced by a one-row generator so that it runs exactly
     # once per line: filters on the verdict (valid / invalid) cannot be pushed
     # below a generator, so the parse is never inlined into them.
-    df = lines.select("*", F.inline(F.array(F.struct(parsed.alias("_p"), shape.alias("_shape")))))
-    ok = F.col("_p").isNotNull() & F.col(f"_p.{CORRUPT_COLUMN}").isNull() & F.coalesce(F.col("_shape"), F.lit(False))
+    df = lines.select("*", F.inline(F.array(F.struct(parsed.alias("_all"), starts.alias("_shape")))))
+    df = df.withColumn("_p", F.get("_all", F.lit(0)))
+    one = (F.size("_all") == 2) & (F.get("_all", F.lit(1))["event_id"] == _END)
+    ok = F.coalesce(one & F.col("_p").isNotNull() & F.col("_shape"), F.lit(False))
     cols = [F.when(ok, F.col(f"_p.{name}")).alias(f"raw_{name}") for name in RAW_FIELDS]
-    return df.select("*", (~ok).alias("malformed"), *cols).drop("_p", "_shape")
+    return df.select("*", (~ok).alias("malformed"), *cols).drop("_p", "_all", "_shape")
 
 
 def _integer(name: str, kind: str) -> Column:
@@ -151,29 +162,12 @@ def reasons(minutes: int = DEFAULT_MINUTES, run_start: str = "run_start") -> Col
     return F.concat(*[F.when(c, F.array(F.lit(r))).otherwise(none) for c, r in zip(checks, REASONS)])
 
 
-def spread_for_parsing(lines: DataFrame) -> DataFrame:
-    """Spread lines over all cores when they arrive in fewer splits than that.
-
-    Parsing is the costly step and runs per input split. Gzip files cannot
-    be split, so one interval's file is read by one task; a round-robin
-    repartition lets every core parse. Inputs with enough splits already
-    (any large scan) are left as they are, so no large shuffle is added.
-    """
-    if lines.isStreaming:
-        return lines
-    spark = lines.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def judge(lines: DataFrame, minutes: int = DEFAULT_MINUTES) -> DataFrame:
     """Lines with their typed fields, ``reasons`` and ``valid``.
 
     ``lines`` needs ``raw_record`` and ``run_start``; other columns pass through.
     """
-    typed = type_fields(parse_fields(spread_for_parsing(lines)))
+    typed = type_fields(parse_fields(lines))
     out = typed.withColumn("reasons", reasons(minutes))
     return out.withColumn("valid", F.size("reasons") == 0)
 
@@ -224,7 +218,7 @@ def assign_usage_intervals(raw: DataFrame, minutes: int = DEFAULT_MINUTES) -> Da
 
     Lines without a usable time are kept with nulls.
     """
-    typed = type_fields(parse_fields(spread_for_parsing(raw)))
+    typed = type_fields(parse_fields(raw))
     start = interval_start(F.col("ts"), minutes)
     return typed.select("file_name", "line_no", F.col("ts").alias("event_ts"), start.alias("interval_start")).select(
         "*", *partition_values(F.col("interval_start"))

@@ -56,7 +56,7 @@ def approx_network_kpis(star: Star, sel: Selection = ALL, rsd: float = 0.01) ->
     fixed-size sketch per partition instead. With ``rsd=0.01`` the relative
     error stays well inside 5%; an empty selection still gives exactly 0.
     """
-    return star.by_keys(sel, "tower_key").agg(*_kpis(lambda c: F.approx_count_distinct(c, rsd)))
+    return star.events(sel).agg(*_kpis(lambda c: F.approx_count_distinct(c, rsd)))
 
 
 def _bucket(grain: str):
@@ -67,7 +67,7 @@ def _bucket(grain: str):
 
 def traffic_trend(star: Star, sel: Selection = ALL, grain: str = "hour") -> DataFrame:
     """Events per hour (or day) and event type; empty buckets are absent."""
-    cells = star.by_keys(sel, _bucket(grain).alias("hour_utc"), "event_type")
+    cells = star.events(sel).withColumn("hour_utc", _bucket(grain))
     return cells.groupBy("hour_utc", "event_type").agg(F.sum("events").alias("event_count"))
 
 
@@ -80,7 +80,7 @@ FROM {WIDE} w GROUP BY 1, 2
 def traffic_trend_pivot(star: Star, sel: Selection = ALL, grain: str = "hour") -> DataFrame:
     """The trend in wide form: one row per bucket, one count column per type."""
     counts = [F.sum(F.when(F.col("event_type") == t, F.col("events")).otherwise(0)).alias(t) for t in M.EVENT_TYPES]
-    cells = star.by_keys(sel, _bucket(grain).alias("hour_utc"), "event_type")
+    cells = star.events(sel).withColumn("hour_utc", _bucket(grain))
     wide = cells.groupBy("hour_utc").agg(*counts)
     return wide.withColumn("total", sum((F.col(t) for t in M.EVENT_TYPES), F.lit(0)).cast("long"))
 
@@ -97,11 +97,8 @@ FROM {WIDE} w GROUP BY 1
 
 def traffic_heatmap(star: Star, sel: Selection = ALL) -> DataFrame:
     """Events by ISO weekday (1 = Monday) and UTC hour of day."""
-    cells = star.by_keys(
-        sel,
-        (F.weekday("event_ts") + 1).cast("int").alias("day_of_week"),
-        F.hour("event_ts").cast("int").alias("hour_of_day"),
-    )
+    hours = {"day_of_week": (F.weekday("event_ts") + 1).cast("int"), "hour_of_day": F.hour("event_ts").cast("int")}
+    cells = star.events(sel).withColumns(hours)
     return cells.groupBy("day_of_week", "hour_of_day").agg(F.sum("events").alias("event_count"))
 
 
@@ -152,7 +149,7 @@ def service_mix(star: Star, sel: Selection = ALL) -> DataFrame:
 
 
 def _mix(star: Star, sel: Selection) -> DataFrame:
-    return star.by_keys(sel, "event_type").groupBy("event_type").agg(F.sum("events").alias("event_count"))
+    return star.events(sel).groupBy("event_type").agg(F.sum("events").alias("event_count"))
 
 
 SERVICE_MIX_SQL = f"""
@@ -197,7 +194,7 @@ def regional_performance(star: Star, sel: Selection = ALL) -> DataFrame:
     count needs no second pass over the events.
     """
     towers = star.towers.select("tower_key", "region")
-    per_tower = _by_tower(star, sel).join(towers, "tower_key")
+    per_tower = star.events(sel).groupBy("tower_key").agg(*M.resum()).join(towers, "tower_key")
     return (
         per_tower.groupBy("region")
         .agg(*M.resum(), F.count(F.lit(1)).alias("active_towers"))
@@ -285,7 +282,8 @@ GROUP BY cell_tower_id, region ORDER BY event_count DESC, cell_tower_id
 
 def tower_coverage(star: Star, sel: Selection = ALL) -> DataFrame:
     """Per tower with traffic: position, events and data MB, for a coverage map."""
-    return _tower_rows(star, sel).select(
+    towers = star.towers.select("tower_key", "cell_tower_id", "region", "latitude", "longitude")
+    return star.events(sel).groupBy("tower_key").agg(*M.resum()).join(towers, "tower_key").select(
         "cell_tower_id",
         "region",
         "latitude",
@@ -388,7 +386,7 @@ def approx_daily_subscribers(star: Star, sel: Selection = ALL, rsd: float = 0.01
     of the exact count.
     """
     towers = star.towers.select("tower_key", "region")
-    cells = star.by_keys(sel, F.to_date("event_ts").alias("day"), "tower_key")
+    cells = star.events(sel).withColumn("day", F.to_date("event_ts"))
     return (
         cells.join(towers, "tower_key")
         .groupBy("day", "region")

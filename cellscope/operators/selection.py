@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, replace
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta, timezone
 from typing import Iterable
 
 from pyspark.sql import Column
@@ -165,9 +165,9 @@ class Selection:
         col = F.col(ts) if isinstance(ts, str) else ts
         pred = F.lit(True)
         if self.date_from is not None:
-            pred = pred & (col >= F.lit(datetime.combine(self.date_from, datetime.min.time())).cast("timestamp"))
+            pred = pred & (col >= F.lit(datetime.combine(self.date_from, time.min, timezone.utc)).cast("timestamp"))
         if self.date_to is not None:
-            end = datetime.combine(self.date_to + timedelta(days=1), datetime.min.time())
+            end = datetime.combine(self.date_to + timedelta(days=1), time.min, timezone.utc)
             pred = pred & (col < F.lit(end).cast("timestamp"))
         return pred
 

@@ -92,6 +92,7 @@ class Star:
 
     # -- row sets ---------------------------------------------------------
     def selected_subscribers(self, sel: Selection = ALL) -> DataFrame:
+        self.check(sel)
         return self.subscribers.where(sel.subscriber_predicate())
 
     def selected_towers(self, sel: Selection = ALL) -> DataFrame:
@@ -119,6 +120,22 @@ class Star:
             .select(*WIDE_COLUMNS)
         )
 
+    def events(self, sel: Selection = ALL) -> DataFrame:
+        """Each selected event with its ``events`` (1), ``bytes``, ``duration`` and ``sms``.
+
+        Without a list of subscribers, plans or cities, only events of unknown
+        subscribers have to go. Their few keys are found among the distinct
+        keys, so the events themselves are not shuffled.
+        """
+        facts = self._facts(sel).join(self.selected_towers(sel).select("tower_key"), "tower_key", "left_semi")
+        known = self.selected_subscribers(sel).select("subscriber_key")
+        if sel.filters_subscribers():
+            facts = facts.join(known, "subscriber_key", "left_semi")
+        else:
+            orphans = self._facts(sel).select("subscriber_key").distinct().join(known, "subscriber_key", "left_anti")
+            facts = facts.join(orphans, "subscriber_key", "left_anti")
+        return facts.withColumns({"events": F.lit(1).cast("long"), "bytes": M.total_bytes(), "duration": F.coalesce(F.col("duration_sec").cast("long"), F.lit(0)), "sms": F.coalesce(F.col("sms_count").cast("long"), F.lit(0))})
+
     # -- pre-aggregates ---------------------------------------------------
     def by_keys(self, sel: Selection, *keys, extra=()) -> DataFrame:
         """Selected usage reduced to cells of one subscriber and the given ``keys``.
@@ -151,6 +168,8 @@ class Star:
         belong to several selections.
         """
         names = list(selections)
+        for sel in selections.values():
+            self.check(sel)
         any_fact = F.lit(False)
         for sel in selections.values():
             any_fact = any_fact | sel.fact_predicate()

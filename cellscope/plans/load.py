@@ -24,7 +24,7 @@ Only per-interval verdicts (a few numbers per interval) reach the driver.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -87,8 +87,11 @@ def load_intervals(
         (F.col("run_start") >= F.lit(lo).cast("timestamp")) & (F.col("run_start") <= F.lit(hi).cast("timestamp"))
     )
     if len(starts) == len(aligned_starts(lo, hi, minutes)) + 1:
-        # a contiguous range: keep only folders aligned to the interval length
-        lines = lines.where(F.unix_seconds("run_start") % (minutes * 60) == 0)
+        within = (F.col("run_start") >= F.lit(lo).cast("timestamp")) & (F.col("run_start") < F.lit(hi + timedelta(minutes=minutes)).cast("timestamp"))
+        odd = raw.where(within & (F.unix_seconds("run_start") % (minutes * 60) != 0)).select("run_start").first()
+        if odd:
+            # an interval replaces all facts of its time, so lines of shorter ones must not be left out
+            raise ValueError(f"lines of {odd.run_start} do not fit intervals of {minutes} minutes; nothing was loaded")
     else:
         lines = lines.where(F.date_format("run_start", "yyyy-MM-dd HH:mm:ss").isin(keys))
     judged = intake.judge(lines, minutes).persist(StorageLevel.MEMORY_AND_DISK)
@@ -99,13 +102,12 @@ def load_intervals(
 
 
 def _load(spark, judged, starts, wh, max_rate, minutes, load_time, report_missing) -> DataFrame:
-    cal = (wh.calendar if wh.calendar is not None else gate.build_calendar(spark)).select(
-        F.col("date_key").alias("_cal"), F.lit(True).alias("_in_cal")
-    )
-    valid = intake.valid_events(judged)
-    keyed = gate.resolve_keys(valid, wh.subscribers, wh.towers).join(
-        cal, F.col("date_key") == F.col("_cal"), "left"
-    )
+    keyed = gate.resolve_keys(intake.valid_events(judged), wh.subscribers, wh.towers)
+    if wh.calendar is None:
+        keyed = keyed.withColumn("_in_cal", F.lit(True))
+    else:
+        days = wh.calendar.select(F.col("date_key").alias("_cal"), F.lit(True).alias("_in_cal"))
+        keyed = keyed.join(days, F.col("date_key") == F.col("_cal"), "left")
     line_stats = judged.groupBy("run_start").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(~intake.is_blank(F.col("raw_record"))).alias("nonblank"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,6 +57,9 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:  # Spark Connect has no SparkContext
             root = None
+    if not root and spark.conf.get("spark.master", "").startswith("local["):
+        root = tempfile.mkdtemp(prefix="cellscope-")  # one machine: its own folder is shared
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

@@ -10,10 +10,12 @@ ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
 
 def _plain(col: str, dtype: T.DataType):
-    """Numbers as plain decimal text (no exponent); other types unchanged."""
+    """Numbers as the shortest exact decimal text, without an exponent where 38 digits hold them."""
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        text = F.col(col).cast("decimal(38,10)").cast("string")
-        text = F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+\z", "$1"), r"\.\z", "")
+        text = F.col(col).cast("string")
+        plain = F.regexp_replace(F.col(col).try_cast("decimal(38,18)").cast("string"), r"\.?0+\z", "")
+        exact = text.contains("E") & (plain.cast(dtype) == F.col(col))
+        text = F.when(exact, plain).otherwise(F.regexp_replace(text, r"\.0\z", ""))
         return text.alias(col)
     return F.col(col)
 

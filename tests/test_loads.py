@@ -190,13 +190,20 @@ def test_hour_long_intervals_replace_all_their_slots(spark, small, scratch):
     assert rows(wh.facts.read().where(inside).drop("load_ts")) == rows(new)
 
 
-def test_unaligned_folders_are_left_alone(spark, small, scratch):
-    # ten-minute folders seen by an hourly backfill: only the on-the-hour folders count
+def test_folders_that_do_not_fit_are_refused(spark, small, scratch):
+    # an hourly backfill over ten-minute folders would replace facts that it did not read
     raw = read_table(spark, small, "usage_raw")
     wh = warehouse(spark, small, scratch)
-    result = L.backfill(raw, "2026-07-13T00:00:00Z", "2026-07-13T02:00:00Z", wh, minutes=60).collect()
-    hours = {parse_start("2026-07-13T00:00:00Z"), parse_start("2026-07-13T01:00:00Z")}
-    written = lake.read_quarantine(spark, wh.quarantine_root).select("run_start_utc").distinct().collect()
-    assert {parse_start(r.run_start_utc) for r in written} <= hours
-    lines = raw.where(F.minute("run_start") == 0).where(F.col("run_start") < F.lit("2026-07-13 02:00:00").cast("timestamp"))
-    assert sum(r.raw_rows for r in result) == lines.count()
+    before = rows(wh.facts.read())
+    with pytest.raises(ValueError, match="60 minutes"):
+        L.backfill(raw, "2026-07-13T00:00:00Z", "2026-07-13T02:00:00Z", wh, minutes=60)
+    assert rows(wh.facts.read()) == before
+
+
+def test_days_after_the_built_calendar_load(spark, small, scratch):
+    wh = warehouse(spark, small, scratch)
+    subscriber, tower = wh.subscribers.first().subscriber_id, wh.towers.first().cell_tower_id
+    # made up for the test
+    line = f'{{"event_id":"0f3c8a52-97d1-4e6b-8c24-5b9e7a1d3f60","subscriber_id":"{subscriber}","event_type":"sms","cell_tower_id":"{tower}","event_ts":"2031-02-03T04:05:06Z","sms_count":2}}'
+    raw = spark.createDataFrame([(line, datetime(2031, 2, 3, 4, 0, tzinfo=timezone.utc))], "raw_record string, run_start timestamp")
+    assert L.load_interval(raw, "2031-02-03T04:00:00Z", wh).first().status == "loaded"

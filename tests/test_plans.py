@@ -36,3 +36,11 @@ def test_no_python_evaluation_in_any_report(spark, small):
     for name in names:
         text = plan_text(getattr(entrypoints, name)(spark, small))
         assert "EvalPython" not in text and "PythonUDF" not in text and "FlatMapGroupsInPandas" not in text, name
+
+
+def test_reports_shuffle_rows_of_their_own_grain(spark, small):
+    star = Star.load(spark, small)
+    for report in (network.traffic_trend, network.traffic_heatmap, network.approx_network_kpis):
+        text = plan_text(report(star))
+        grouped = [x for x in text.splitlines() if x.startswith("Keys") and "subscriber_key" in x]
+        assert all("event_type" not in x and "tower_key" not in x and "hour" not in x for x in grouped), grouped

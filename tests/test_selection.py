@@ -7,8 +7,8 @@ from cellscope.operators.selection import Selection
 
 
 def test_accepts_a_full_selection():
-    sel = Selection.of("2026-07-12", "2026-07-14", event_type="data", region="North", plan="prepaid", city="Cairo")
-    assert sel.date_from == date(2026, 7, 12) and sel.event_type == ("data",) and sel.city == ("Cairo",)
+    sel = Selection.of("2026-06-20", "2026-06-29", event_type="sms", region="West", plan="business", city="Lorvik")
+    assert sel.date_from == date(2026, 6, 20) and sel.event_type == ("sms",) and sel.city == ("Lorvik",)
 
 
 @pytest.mark.parametrize(
@@ -21,8 +21,8 @@ def test_rejects_unknown_values(kwargs):
 
 
 def test_values_are_trimmed_and_deduplicated():
-    sel = Selection.of(tower=" TWR-0001,TWR-0200, TWR-0001 ")
-    assert sel.tower == ("TWR-0001", "TWR-0200")
+    sel = Selection.of(tower=" TWR-0816,TWR-0093, TWR-0816 ")
+    assert sel.tower == ("TWR-0816", "TWR-0093")
 
 
 def test_at_most_fifty_ids():

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import os
+import time
 
 import duckdb
 import pytest
@@ -206,3 +207,24 @@ def test_executive_summary_equals_its_parts(spark, medium, star, i):
     }
     assert {k: v for k, v in row.items() if k != "selection_text"} == parts
     assert row["selection_text"] == sel.describe()
+
+
+def test_unknown_cities_are_rejected_in_reports(spark, small):
+    with pytest.raises(ValueError, match="unknown city"):
+        network.traffic_trend(Star.load(spark, small), Selection.of(city="Nowhere"))
+
+
+def test_a_backslash_in_a_search_is_literal(spark, small):
+    assert explore.value_search(Star.load(spark, small), field="tower", q="a\\b").count() == 0
+
+
+def test_dates_are_utc_days_in_every_time_zone(spark, monkeypatch):
+    rows = [(dt.datetime(2026, 7, 1, h, tzinfo=dt.timezone.utc),) for h in (0, 12, 23)]
+    events = spark.createDataFrame(rows, "event_ts timestamp")
+    monkeypatch.setenv("TZ", "Asia/Tokyo")
+    time.tzset()
+    try:
+        assert events.where(Selection.of("2026-07-01", "2026-07-01").date_predicate()).count() == 3
+    finally:
+        monkeypatch.undo()
+        time.tzset()
