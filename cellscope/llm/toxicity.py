@@ -12,7 +12,7 @@ models are small, and every document is scored where it is read.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,11 +64,11 @@ def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     return weights
 
 
-def _choose(words: list[set[str]], y: np.ndarray, most: int) -> dict[str, int]:
+def _choose(texts: list[str], y: np.ndarray, most: int) -> dict[str, int]:
     """The features whose presence tells most about the category."""
     with_, without = Counter(), Counter()
-    for found, label in zip(words, y, strict=True):
-        (with_ if label else without).update(found)
+    for found, label in zip(texts, y, strict=True):
+        (with_ if label else without).update(found.split())
     n, m = max(1, int(y.sum())), max(1, int(len(y) - y.sum()))
 
     def told(f: str) -> float:
@@ -79,11 +79,11 @@ def _choose(words: list[set[str]], y: np.ndarray, most: int) -> dict[str, int]:
     return {f: i for i, f in enumerate(ranked[:most])}
 
 
-def _matrix(words: list[set[str]], shapes: np.ndarray, features: dict[str, int], before: np.ndarray) -> np.ndarray:
-    x = np.zeros((len(words), len(features)))
+def _matrix(words: Iterable[Iterable[str]], shapes: np.ndarray, features: dict[str, int], before: np.ndarray) -> np.ndarray:
+    x = np.zeros((len(shapes), len(features)))
     for row, found in zip(x, words, strict=True):
         row[[features[f] for f in found if f in features]] = 1
-    return np.hstack([x, shapes, before, np.ones((len(words), 1))])
+    return np.hstack([x, shapes, before, np.ones((len(shapes), 1))])
 
 
 def _read(text: str | None) -> tuple[set[str], list[float]]:
@@ -92,7 +92,7 @@ def _read(text: str | None) -> tuple[set[str], list[float]]:
 
 
 def train_chain(
-    docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = ("quality", "toxic"), most: int = 8000, features: int = 400, folds: int = 4
+    docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = ("quality", "toxic"), most: int = 3000, features: int = 400, folds: int = 4
 ) -> list[Link]:
     """Train one model for each category, in this order.
 
@@ -111,14 +111,14 @@ def train_chain(
 
     kinds = ", ".join(f"{c} long" for c in ("doc_id", *categories)) + ", found string, shape array<double>"
     rows = marked.mapInArrow(read, kinds).toArrow().sort_by("doc_id")
-    words = [set(f.split(" ")) - {""} for f in rows["found"].to_pylist()]
+    texts = rows["found"].to_pylist()  # split when needed, as sets would take far more memory
     shapes = np.array(rows["shape"].to_pylist(), float).reshape(-1, 4)
-    before = np.zeros((len(words), 0))
+    before = np.zeros((len(texts), 0))
     chain = []
     for category in categories:
         y = rows[category].to_numpy().astype(float)
-        chosen = _choose(words, y, features)
-        x = _matrix(words, shapes, chosen, before)
+        chosen = _choose(texts, y, features)
+        x = _matrix((t.split() for t in texts), shapes, chosen, before)
         chain.append(Link(category, chosen, _fit(x, y)))
         fold, unseen = np.arange(len(y)) % folds, np.zeros(len(y))
         for k in range(folds):
