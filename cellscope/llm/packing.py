@@ -11,6 +11,8 @@ first: the short ones then fill what the long ones leave.
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -23,40 +25,65 @@ from pyspark.sql import DataFrame
 from .words import words
 
 
+#: How the tokenizer splits text in lower case, for ASCII.
+_PIECES = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+_PRINTABLE = re.compile(rb"[!-~]+")
+_ENDING = re.compile(rb"[!-&(-/:-@\[-`{-~]+$")
+
+
+def _byte_letters() -> dict[int, int]:
+    """The character that stands for each byte in a byte-level vocabulary."""
+    own = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = (b for b in range(256) if b not in own)
+    return {b: b for b in own} | {b: 256 + i for i, b in enumerate(others)}
+
+
 class TokenBytes(dict):
     """The token ids of white-space-separated words, as little-endian 32-bit bytes.
 
-    For a tokenizer that drops white space and case and splits off punctuation, a
-    text's ids are those of its words in a row. Most words repeat, so each is tokenized
-    once. The table starts anew when it holds ``most`` words.
+    For a byte-level tokenizer that drops white space and case and splits as
+    :data:`_PIECES` does, a text's ids are those of its words' pieces in a row. Most
+    pieces repeat, so each is tokenized once, and lower-case ones skip the tokenizer's
+    slow clean-up. The table starts anew when it holds ``most`` entries.
     """
 
+    _letters = _byte_letters()
+
     def __init__(self, path: str, most: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most = Tokenizer.from_file(path), most
+        self.model = self.tokenizer.model
+
+    def _ids(self, piece: bytes) -> list[int]:
+        text = piece.decode("utf-8", "surrogatepass")
+        if b"<|" not in piece:  # else it may be a special token
+            if _PRINTABLE.fullmatch(piece):
+                return [token.id for token in self.model.tokenize(text)]
+            if text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
+                return [token.id for token in self.model.tokenize(piece.decode("latin-1").translate(self._letters))]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.most:
             self.clear()
         parts = _parts(word)
-        if parts == (word,):
-            ids = self.tokenizer.encode(word.decode("utf-8", "surrogatepass"), add_special_tokens=False).ids
-            out = np.array(ids, "<u4").tobytes()
-        else:
-            out = b"".join([self[part] for part in parts])
+        out = np.array(self._ids(word), "<u4").tobytes() if parts == [word] else b"".join([self[part] for part in parts])
         self[word] = out
         return out
 
 
-def _parts(word: bytes) -> tuple[bytes, ...]:
-    """A word in lower case, without a full stop or comma that ends it, and this mark."""
+def _parts(word: bytes) -> list[bytes]:
+    """The pieces of a word in lower case; one with other than ASCII letters only loses the marks at its end."""
     if b"<|" in word:  # may be a special token
-        return (word,)
+        return [word]
     low = word.lower()
-    if low[-1:] in (b".", b",") and low[:-1].decode("utf-8", "surrogatepass")[-1:].isalpha():
-        return low[:-1], low[-1:]
-    return (low,)
+    if _PRINTABLE.fullmatch(low):
+        return _PIECES.findall(low)
+    ending = _ENDING.search(low)
+    if ending and low[: ending.start()].decode("utf-8", "surrogatepass").lower()[-1:].isalpha():
+        return [low[: ending.start()], ending[0]]
+    return [low]
 
 
 @lru_cache(maxsize=1)
@@ -144,9 +171,9 @@ def pack_sequences(docs: DataFrame, tokenizer: str | None = None, size: int = 20
     """Tokenize ``docs`` (doc_id, text) and place every document in a sequence of ``size`` tokens at most.
 
     ``tokenizer`` is the path of a Hugging Face tokenizer file on every machine
-    (default: word_bpe_49k.json in the folder that TOKENIZER_DIR names); it must
-    drop white space and case and split off punctuation. ``end_id`` follows each document, so null and empty
-    texts take one token. Only documents longer than a sequence are cut. Returns one
+    (default: word_bpe_49k.json in the folder that TOKENIZER_DIR names); see
+    :class:`TokenBytes` for the kind it must be. ``end_id`` follows each document, so null
+    and empty texts take one token. Only documents longer than a sequence are cut. Returns one
     row per piece: doc_id, piece, start, length, ids_crc32, sequence_id and offset.
     Repeated rows are packed as often as they occur; other columns are ignored.
 

@@ -3,12 +3,15 @@
 import os
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cellscope.llm import chat, mixing, packing, personal_data, toxicity, url_rules
 from cellscope.llm import fingerprints as fp
+from cellscope.llm.packing import TokenBytes
+from cellscope.llm.words import words
 
 
 def test_chat_picks_the_best_branch_and_gives_texts_back(spark):
@@ -118,3 +121,13 @@ def test_url_rules(spark, url, rule):
     rules = url_rules.rule_table(spark, {"net/": "block", "example.net/en/": "allow"})
     row = url_rules.judge_urls(spark.createDataFrame([(1, url)], "page_id long, url string"), rules).first()
     assert row.rule == rule and (row.host == "") == (not re.search("://", url or ""))
+
+
+def test_token_table_agrees_with_the_tokenizer():
+    """Made-up words that mix cases, scripts, marks, digits and what looks like special tokens."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    table, tokenizer = TokenBytes(path), Tokenizer.from_file(path)
+    texts = ["It's 2024, WE'LL see!!'s", "<|endoftext|>x .'s", "\u0130< \u0130.", "\u03a3\u0391\u03a3 e\u0301. \u00c9t\u00e9***", "\u5b57\u00b2\u00bd \x01a\x7f", "\ufb01n\u2009d... '' ?s"]
+    for text in texts:
+        ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert b"".join(table[word] for word in words(text)) == ids, text
