@@ -2,11 +2,12 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers with a valid
 format are found by pattern and check digit. They are also the seeds of a bootstrap:
-the two words before a seed and its shape make a lexical pattern, patterns and the
-values that they hold form a graph, and scores go back and forth on it. A pattern
-scores by the share of its different values that are known, and every value of a
-pattern with a high score becomes known. So an address that no format describes is
-found where others stand.
+the two words before a seed make a lexical pattern, patterns and the values that
+they hold form a graph, and scores go back and forth on it. A pattern scores by the
+share of its different values that are known, and every value of a pattern with a high
+score becomes known. So an address that no format describes is found where others
+stand. Of a value itself, a pattern only tells whether it has an at sign: a number
+after "write to" is no address.
 """
 
 from __future__ import annotations
@@ -95,11 +96,10 @@ def _values(tagged: DataFrame) -> DataFrame:
     rows = rows.withColumns({"start": F.col("m.start"), "value": value}).withColumn("end", F.col("start") + F.length("value"))
     before = F.substring("text", F.greatest(F.col("start") - 59, F.lit(1)), F.least(F.col("start"), F.lit(60)))
     context = F.lower(F.regexp_extract(before, r"(\S+\s+\S+)\s*$", 1))
-    shape = F.regexp_replace(F.regexp_replace("value", r"\p{L}+", "a"), "[0-9]+", "9")
     same = F.filter("checked", lambda s: (s["start"] == F.col("start")) & (s["end"] == F.col("end")))
     overlaps = F.exists("checked", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
     return rows.where((F.size(same) > 0) | ~overlaps).select(
-        "doc_id", "start", "end", "value", F.when(context != "", F.concat_ws(" ", context, shape)).alias("pattern"), F.get(same, F.lit(0))["rank"].alias("rank")
+        "doc_id", "start", "end", "value", F.when(context != "", F.concat(context, F.when(F.contains("value", F.lit("@")), " @").otherwise(""))).alias("pattern"), F.get(same, F.lit(0))["rank"].alias("rank")
     )
 
 

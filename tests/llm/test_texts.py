@@ -59,10 +59,10 @@ def test_checked_formats(spark):
 def test_patterns_find_values_without_a_checked_format(spark):
     texts = [f"please write to user{i}@mail.example soon" for i in range(6)] + ["please write to user7@intranet soon", "nothing at 12 here"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    # the shape of the unknown address differs, so it needs a known twin
     more = docs.union(spark.createDataFrame([(9, "please write to user8@mail.example soon")], docs.schema))
     found = {r.doc_id: r for r in personal_data.find_personal_data(more).withColumn("m", personal_data.masked(F.col("text"), F.col("spans"))).collect()}
     assert found[0].m == "please write to [email] soon" and found[7].m == texts[7]
+    assert found[6].m == "please write to [email] soon"
 
 
 def test_fingerprints_add_up(spark):
