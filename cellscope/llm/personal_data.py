@@ -28,8 +28,10 @@ KINDS = {
 }
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _SPANS = "array<struct<start:int,rank:int,end:int>>"
-#: Words with a digit or an at sign, without closing punctuation.
-_VALUE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+_MARKS = r""":=("'\[<{*#$|,;"""
+_NUMBER = r"[(+]*+[0-9][0-9().-]*+"
+#: What may be a value: numbers in a row, as in a phone number, or a word with a digit or an at sign.
+_VALUE = rf"(?<![^\s{_MARKS}])(?:{_NUMBER}(?:\x20{_NUMBER})*+\S*+|[^\s0-9@{_MARKS}]*+[0-9@]\S*+)"
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -89,18 +91,34 @@ def checked_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
+def _without(text: Column, spans: Column) -> Column:
+    """``text`` with line feeds in place of the sorted ``spans``, so that all else keeps its place."""
+    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+
+    def step(done: Column, s: Column) -> Column:
+        gap = F.substring(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
+        blank = F.repeat(F.lit("\n"), F.greatest(s["end"] - F.greatest(s["start"], done["at"]), F.lit(0)))
+        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["out"], F.array(gap, blank)).alias("out"))
+
+    rest = F.aggregate(spans, state, step, lambda done: F.concat(F.array_join(done["out"], ""), F.substring(text, done["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) == 0, text).otherwise(rest)
+
+
+def _unknown(match: Column) -> Column:
+    """A value of unknown kind, without closing punctuation."""
+    value = F.regexp_replace(match["value"], r"[^\p{L}\p{M}\p{N}]+$", "")
+    return F.struct(match["start"].alias("start"), (match["start"] + F.length(value)).alias("end"), value.alias("value"), F.lit(None).cast("int").alias("rank"))
+
+
 def _values(tagged: DataFrame) -> DataFrame:
-    """Every value with a digit or at sign: its place, pattern and, for a seed, its kind."""
-    rows = tagged.where(F.regexp_like("text", F.lit("[0-9@]"))).select("doc_id", "text", "checked", F.explode(_matches(F.col("text"), _VALUE)).alias("m"))
-    value = F.regexp_replace("m.value", r"""[.,;:!?)\]"']+$""", "")
-    rows = rows.withColumns({"start": F.col("m.start"), "value": value}).withColumn("end", F.col("start") + F.length("value"))
+    """Every seed, and every other value with a digit or at sign: its place, pattern and, for a seed, its kind."""
+    seeds = F.transform("checked", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.substring("text", s["start"] + 1, s["end"] - s["start"]).alias("value"), s["rank"].alias("rank")))
+    others = F.transform(_matches(_without(F.col("text"), F.col("checked")), _VALUE), _unknown)
+    rows = tagged.where(F.regexp_like("text", F.lit("[0-9@]"))).select("doc_id", "text", F.explode(F.concat(seeds, others)).alias("v")).select("doc_id", "text", "v.*")
     before = F.substring("text", F.greatest(F.col("start") - 59, F.lit(1)), F.least(F.col("start"), F.lit(60)))
-    context = F.lower(F.regexp_extract(before, r"(\S+\s+\S+)\s*$", 1))
-    same = F.filter("checked", lambda s: (s["start"] == F.col("start")) & (s["end"] == F.col("end")))
-    overlaps = F.exists("checked", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
-    return rows.where((F.size(same) > 0) | ~overlaps).select(
-        "doc_id", "start", "end", "value", F.when(context != "", F.concat(context, F.when(F.contains("value", F.lit("@")), " @").otherwise(""))).alias("pattern"), F.get(same, F.lit(0))["rank"].alias("rank")
-    )
+    context = F.lower(F.regexp_replace(F.regexp_extract(before, rf"(\S+\s+\S+?)[\s{_MARKS}]*$", 1), r"\s+", " "))
+    pattern = F.when(context != "", F.concat(context, F.when(F.contains("value", F.lit("@")), " @").otherwise("")))
+    return rows.where("value <> ''").select("doc_id", "start", "end", "value", pattern.alias("pattern"), "rank")
 
 
 def _discovered(values: DataFrame, rounds: int, support: int, share: float) -> DataFrame:
@@ -112,7 +130,7 @@ def _discovered(values: DataFrame, rounds: int, support: int, share: float) -> D
         good = scored.agg(F.count("*").alias("n"), F.count("rank").alias("hits"), F.mode("rank", True).alias("kind")).where((F.col("hits") >= support) & (F.col("hits") >= share * F.col("n")))
         found = links.join(good, "pattern").select("value", F.col("kind").alias("rank"))
         known = stage(known.union(found).groupBy("value").agg(F.min("rank").alias("rank")), "known")
-    found = links.where("seed is null").join(good, "pattern").select("pattern", "value", "kind")
+    found = links.join(good, "pattern").select("pattern", "value", "kind")
     return values.where("rank is null").drop("rank").join(found, ["pattern", "value"]).select("doc_id", "start", F.col("kind").alias("rank"), "end")
 
 

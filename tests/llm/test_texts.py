@@ -65,6 +65,17 @@ def test_patterns_find_values_without_a_checked_format(spark):
     assert found[6].m == "please write to [email] soon"
 
 
+def test_values_with_spaces_and_marks_are_seeds(spark):
+    # made-up numbers and addresses
+    texts = [f"call me at +1 (743) 555-380{i} today" for i in range(8)] + [f"write to: (user{i}@mail.example)###" for i in range(8)]
+    texts += ["call me at 0743 555 3824, today", "write to: (user7@intranet)###", "see user1@mail.example 12 call me at 0743 555 3825"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = personal_data.find_personal_data(docs).select("doc_id", personal_data.masked(F.col("text"), F.col("spans")).alias("m"))
+    masked = [r.m for r in found.orderBy("doc_id").collect()]
+    assert masked[0] == "call me at [phone] today" and masked[8] == "write to: ([email])###"
+    assert masked[16:] == ["call me at [phone], today", "write to: ([email])###", "see [email] 12 call me at [phone]"]
+
+
 def test_fingerprints_add_up(spark):
     df = spark.createDataFrame([("a\nb\nc\nc", "c\nb", "c\na", "c\nc\nb\na")], "x string, y string, z string, w string")
     marks = df.select(*(fp.fingerprint(fp.paragraphs(F.col(c))).alias(c) for c in df.columns))
