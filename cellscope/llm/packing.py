@@ -6,6 +6,9 @@ sequence is needed and all are open, the fullest closes first. The free spaces i
 use are the bits of one integer, so the best fit is the lowest set bit at or above
 the length of the piece. Pieces arrive in batches, and each batch is placed longest
 first: the short ones then fill what the long ones leave.
+
+Documents in training order are packed in short contiguous stretches instead, so that
+the sequences keep that order.
 """
 
 from __future__ import annotations
@@ -92,22 +95,24 @@ def _table(path: str) -> TokenBytes:
     return TokenBytes(path)
 
 
-def _tokenize(path: str, length: int, end_id: int):
+def _tokenize(path: str, length: int, end_id: int, keep: tuple[str, ...] = ()):
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _table(path)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
+            rows, source = [], []
+            for i, (doc_id, text) in enumerate(zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True)):
                 ids = b"".join([table[w] for w in words(text)]) + end
                 for piece, start in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[start : start + 4 * length]
                     rows.append((doc_id, piece, start // 4, len(part) // 4, zlib.crc32(part)))
+                    source.append(i)
             columns = zip(*rows, strict=True) if rows else [[]] * 5
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+            kept = [batch[c].take(pa.array(source, pa.int64())) for c in keep]
+            yield pa.record_batch([*(pa.array(c, k) for c, k in zip(columns, kinds, strict=True)), *kept], [*names, *keep])
 
     return run
 
@@ -167,7 +172,46 @@ def _pack(size: int, most: int):
     return run
 
 
-def pack_sequences(docs: DataFrame, tokenizer: str | None = None, size: int = 2048, end_id: int = 0, most_open: int = 4096) -> DataFrame:
+def _stretches(batches: Iterable[pa.RecordBatch], tokens: int) -> Iterator[pa.RecordBatch]:
+    """Successive rows of one part, up to the row that completes ``tokens`` tokens."""
+    rows, part, held = [], None, 0
+    for batch in batches:
+        start = 0
+        for i, (own, length) in enumerate(zip(batch["part"].to_pylist(), batch["length"].to_pylist(), strict=True)):
+            if held and (own != part or held >= tokens):
+                yield pa.concat_batches([*rows, batch.slice(start, i - start)])
+                rows, start, held = [], i, 0
+            part, held = own, held + length
+        rows.append(batch.slice(start))
+    if held:
+        yield pa.concat_batches(rows)
+
+
+def _pack_in_order(size: int, stretch: int):
+    """Pack each stretch by itself; its sequences are numbered by the place of their longest piece."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, first = None, 0
+        for rows in _stretches(batches, stretch * size):
+            if (own := rows["part"][0].as_py()) != part:
+                part, first = own, own << 40
+            lengths = rows["length"].to_numpy()
+            longest = np.argsort(-lengths, kind="stable")
+            placed = np.array([*best_fit(lengths[longest].tolist(), size, len(lengths))], np.int64)
+            opened_by = longest[np.unique(placed[:, 0], return_index=True)[1]]
+            number = np.argsort(np.argsort(opened_by))
+            sequences, offsets = np.empty((2, len(lengths)), np.int64)
+            sequences[longest], offsets[longest] = first + number[placed[:, 0]], placed[:, 1]
+            first += len(number)
+            columns = {n: rows[n] for n in rows.schema.names if n not in ("part", "place")}
+            yield pa.record_batch(columns | {"sequence_id": pa.array(sequences), "offset": pa.array(offsets)})
+
+    return run
+
+
+def pack_sequences(
+    docs: DataFrame, tokenizer: str | None = None, size: int = 2048, end_id: int = 0, most_open: int = 4096, in_order: bool = False, stretch: int = 128
+) -> DataFrame:
     """Tokenize ``docs`` (doc_id, text) and place every document in a sequence of ``size`` tokens at most.
 
     ``tokenizer`` is the path of a Hugging Face tokenizer file on every machine
@@ -179,9 +223,17 @@ def pack_sequences(docs: DataFrame, tokenizer: str | None = None, size: int = 20
 
     Only the lengths are shuffled. Each partition packs its own sequences and
     leaves a few that are not full, so partitions should hold many documents.
+
+    With ``in_order``, sequence_id follows the order of ``docs`` by the columns part and
+    place (see :func:`.stages.with_place`). Documents then only share a sequence within a stretch of
+    about ``stretch`` sequences, each of which may leave one that is not full.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     columns = "doc_id long, piece int, start long, length long, ids_crc32 long"
+    if in_order:
+        placed = docs.select("doc_id", "text", "part", "place").mapInArrow(_tokenize(path, size, end_id, ("part", "place")), columns + ", part long, place long")
+        ordered = placed.repartition("part").sortWithinPartitions("part", "place", "piece")
+        return ordered.mapInArrow(_pack_in_order(size, stretch), columns + ", sequence_id long, offset long")
     pieces = docs.select("doc_id", "text").mapInArrow(_tokenize(path, size, end_id), columns)
     dealt = pieces.repartition("doc_id", "piece").sortWithinPartitions("doc_id", "piece", "ids_crc32")
     return dealt.mapInArrow(_pack(size, most_open), columns + ", sequence_id long, offset long")

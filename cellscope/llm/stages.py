@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,3 +33,14 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = f"{shared_folder(spark)}/cellscope-{name}-{uuid.uuid4().hex[:12]}"
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_place(df: DataFrame) -> DataFrame:
+    """Add part and place: the order in which Spark wrote the rows of the Parquet table ``df``.
+
+    part is the number of the partition that wrote a row, place grows within it, also
+    where the partition was written as several files.
+    """
+    name = F.col("_metadata.file_name")
+    file = F.regexp_extract(name, r"-c([0-9]+)\.", 1).cast("long")
+    return df.withColumns({"part": F.regexp_extract(name, "^part-([0-9]+)", 1).cast("long"), "place": F.shiftleft(file, 40) + F.col("_metadata.row_index")})

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.llm import mixing, near_copies, packing, personal_data, toxicity
-from cellscope.llm.stages import stage
+from cellscope.llm.stages import stage, with_place
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize the mix and place it in training sequences."""
-    return packing.pack_sequences(docs)
+    """Tokenize the mix and place it in training sequences, numbered in training order."""
+    return packing.pack_sequences(with_place(docs), in_order=True)
 
 
 STAGES = [

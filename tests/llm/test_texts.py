@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cellscope.llm import chat, mixing, packing, personal_data, toxicity, url_rules
 from cellscope.llm import fingerprints as fp
 from cellscope.llm.packing import TokenBytes
@@ -115,6 +116,22 @@ def test_packing_round_trip(spark):
         assert [a for a, _ in sorted(places)] == ends[:-1] and ends[-1] <= 256
 
 
+def test_packing_keeps_the_training_order(spark, scratch):
+    # document 7 is used at the start and at the end
+    ids = [7, *(i * 7919 % 3001 + 10 for i in range(3000)), 7]
+    docs = spark.createDataFrame([(at, i, f"text {at} " * (100 + i % 300)) for at, i in enumerate(ids)], "at long, doc_id long, text string")
+    docs.repartitionByRange(3, "at").sortWithinPartitions("at").drop("at").write.option("maxRecordsPerFile", 600).parquet(f"{scratch}/mix")
+    pieces = corpus_pipeline.pack(spark, spark.read.parquet(f"{scratch}/mix"), scratch).collect()
+    assert len({(p.sequence_id, p.offset) for p in pieces}) == len(pieces) and {p.doc_id for p in pieces} == set(ids)
+    number = {s: n for n, s in enumerate(sorted({p.sequence_id for p in pieces}))}
+    place = {i: at for at, i in enumerate(ids)}
+    assert all(abs(number[p.sequence_id] / len(number) - place[p.doc_id] / len(ids)) < 0.15 for p in pieces if p.doc_id != 7)
+    first, last = sorted(number[p.sequence_id] / len(number) for p in pieces if p.doc_id == 7 and p.piece == 0)
+    assert first < 0.15 and last > 0.85
+    free = packing.pack_sequences(spark.read.parquet(f"{scratch}/mix")).select("sequence_id").distinct().count()
+    assert len(number) < 1.03 * free, "the order costs few sequences"
+
+
 def test_toxicity_on_held_out_texts(spark):
     # invented insults and words
     rows = [(i, f"word{i % 17} other{i % 5} " + ("snarkface gromble" if i % 4 == 0 else "thing"), i % 2, int(i % 4 == 0)) for i in range(300)]
