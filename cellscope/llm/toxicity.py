@@ -32,7 +32,7 @@ def _features(word: str) -> tuple[str, ...]:
 def _shape(found: list[str], text: str) -> list[float]:
     """Length, variety and the share of letters, all near 0 to 1."""
     n = len(text) or 1
-    return [np.log1p(len(found)) / 10, len(set(found)) / (len(found) or 1), sum(map(str.isalpha, text[:5000])) / min(n, 5000), n / (len(found) or 1) / 20]
+    return [np.log1p(len(found)) / 10, len(set(found)) / (len(found) or 1), sum(map(str.isalpha, text)) / n, n / (len(found) or 1) / 20]
 
 
 @dataclass

@@ -141,6 +141,10 @@ def test_toxicity_on_held_out_texts(spark):
     assert all((r.p_toxic >= 0.5) == bool(r.toxic) for r in scored)
 
 
+def test_toxicity_counts_letters_of_the_whole_text():
+    assert toxicity._shape(["w"], "a" * 5000 + "1" * 15000)[2] == 0.25
+
+
 @pytest.mark.parametrize(
     ("url", "rule"),
     [("x://A.Net/q", "net/"), ("x://a.net", None), ("x://example.net/en/1", "example.net/en/"), ("x://badexample.net/en/", "net/"), (None, None), ("net/", None)],
