@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import mixing, near_copies, near_vectors, packing, personal_data, repeated_spans, toxicity, url_rules
+from . import infilling, main_text, mixing, near_copies, near_vectors, packing, personal_data, repeated_spans, toxicity, url_rules
 
 #: Hosts, with the start of a path, that a crawl leaves out or keeps.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -65,3 +65,15 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group embeddings whose cosine is 0.9 or more."""
     return near_vectors.near_vectors(_table(spark, folder, "embeddings"), cosine=0.9)
+
+
+def infilling_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Reorder half of the documents for infilling, and rebuild each text from the result."""
+    done = infilling.restore_middle(infilling.fill_in_middle(_table(spark, folder, "documents").select("doc_id", "text")))
+    digests = [F.sha2(c, 256).alias(f"{c}_sha256") for c in ("output", "restored")]
+    return done.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of each page."""
+    return main_text.extract_main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
