@@ -28,7 +28,7 @@ from .stages import stage
 LETTER_GROUPS = ("es", "trd", "anl", "oicu")
 
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 0xC0 else 32 for c in range(256))
-_ROWS = 128  # pairs of blocks whose letters are counted together
+_ROWS = 32  # pairs of blocks whose letters are counted together
 
 
 def letter_runs(text: str | None) -> list[bytes]:
@@ -45,7 +45,7 @@ def _count(least_length: int):
         for batch in batches:
             for text in batch["text"]:
                 total.update([w for w in letter_runs(text.as_py()) if len(w) >= least_length])
-                if len(total) > 200_000:
+                if len(total) > 100_000:
                     yield rows(total)
                     total.clear()
         yield rows(total)
