@@ -133,8 +133,8 @@ def metrics_ok() -> Column:
     return F.coalesce(voice | sms | data, F.lit(False))
 
 
-def reasons(minutes: int = DEFAULT_MINUTES, run_start: str = "run_start") -> Column:
-    """The ordered list of failed rules of a typed line."""
+def reasons(minutes: int | Column = DEFAULT_MINUTES, run_start: str = "run_start") -> Column:
+    """The ordered list of failed rules of a typed line; ``minutes`` may differ by line."""
     missing = F.lit(False)
     for name in REQUIRED_FIELDS:
         raw = F.col(f"raw_{name}")
@@ -162,7 +162,7 @@ def reasons(minutes: int = DEFAULT_MINUTES, run_start: str = "run_start") -> Col
     return F.concat(*[F.when(c, F.array(F.lit(r))).otherwise(none) for c, r in zip(checks, REASONS)])
 
 
-def judge(lines: DataFrame, minutes: int = DEFAULT_MINUTES) -> DataFrame:
+def judge(lines: DataFrame, minutes: int | Column = DEFAULT_MINUTES) -> DataFrame:
     """Lines with their typed fields, ``reasons`` and ``valid``.
 
     ``lines`` needs ``raw_record`` and ``run_start``; other columns pass through.
@@ -179,7 +179,12 @@ def validate_usage_records(raw: DataFrame, minutes: int = DEFAULT_MINUTES) -> Da
 
 def valid_events(judged: DataFrame) -> DataFrame:
     """Typed usage events of the valid lines, ``event_id`` in lower case."""
-    return judged.where(F.col("valid")).select(
+    return events(judged.where(F.col("valid")))
+
+
+def events(judged: DataFrame, *extra: str) -> DataFrame:
+    """Judged lines as typed usage events, with any ``extra`` columns of theirs."""
+    return judged.select(
         F.lower("raw_event_id").alias("event_id"),
         F.col("raw_subscriber_id").alias("subscriber_id"),
         F.col("raw_cell_tower_id").alias("cell_tower_id"),
@@ -190,6 +195,7 @@ def valid_events(judged: DataFrame) -> DataFrame:
         F.when(F.col("raw_event_type") == "data", F.col("up")).alias("bytes_up"),
         F.when(F.col("raw_event_type") == "data", F.col("down")).alias("bytes_down"),
         "run_start",
+        *extra,
     )
 
 

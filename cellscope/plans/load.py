@@ -101,7 +101,7 @@ def load_intervals(
         judged.unpersist()
 
 
-def _load(spark, judged, starts, wh, max_rate, minutes, load_time, report_missing) -> DataFrame:
+def _load(spark, judged, starts, wh, max_rate, minutes, load_time, report_missing, record=True) -> DataFrame:
     keyed = gate.resolve_keys(intake.valid_events(judged), wh.subscribers, wh.towers)
     if wh.calendar is None:
         keyed = keyed.withColumn("_in_cal", F.lit(True))
@@ -131,7 +131,7 @@ def _load(spark, judged, starts, wh, max_rate, minutes, load_time, report_missin
     write_quarantine(
         intake.quarantine_rows(judged, F.lit(load_time).cast("timestamp")),
         wh.quarantine_root,
-        [s for s in landed if bad_counts[_key(s)] == 0],
+        [t for s in landed for t in wh.facts.slots(s, minutes) if t != s or bad_counts[_key(s)] == 0],
     )
     # 2. verdicts before facts change
     verdict = {}
@@ -155,7 +155,7 @@ def _load(spark, judged, starts, wh, max_rate, minutes, load_time, report_missin
         new_facts = keyed.where(
             F.date_format("run_start", "yyyy-MM-dd HH:mm").isin([_key(s) for s in to_replace])
         ).withColumn("load_ts", F.lit(load_time).cast("timestamp"))
-        all_slots = [t for s in to_replace for t in slots[s]]
+        all_slots = [t for s in to_replace for t in slots[s] if per_slot[t]]  # empty ones need no clearing
         if minutes == wh.facts.minutes:
             with_rows = [s for s in to_replace if (stats[_key(s)].good or 0) > 0]
         else:
@@ -180,13 +180,38 @@ def _load(spark, judged, starts, wh, max_rate, minutes, load_time, report_missin
         results.append((s, "loaded" if passed else "gate_failed", lines, bad, rate, facts, deleted.get(s, 0)))
         if passed:
             metric_rows.append((s, r.nonblank, bad, gate_rate, facts, load_time))
-    if metric_rows:
+    if metric_rows and record:
         new = spark.createDataFrame(metric_rows, LOAD_METRICS_SCHEMA)
         current = wh.metrics.read()
         wh.metrics.write_next(upsert_by_key(current, new, "run_start"))
     return spark.createDataFrame(results, LOAD_RESULT_SCHEMA)
 
 
+def load_mixed(files: DataFrame, start, end, wh: Warehouse, max_rate: float = DEFAULT_MAX_RATE, load_time=None) -> DataFrame:
+    """Load a range of whole hours in which hour-long files lie beside ten-minute ones.
+
+    ``files`` has raw_record, run_start and minutes, the length of the interval that the
+    line's file covers. Each line is judged by its own file's interval. All lines of an hour
+    are then loaded together, as one interval of an hour: its facts are replaced once, and one
+    unknown id or repeated event in any file keeps the whole hour from changing. Load
+    metrics are kept by ten-minute interval and don't change. Returns one row for each
+    hour with lines, as :func:`load_interval` does.
+    """
+    a, b = parse_start(start, 60), parse_start(end, 60)
+    if not a < b:
+        raise ValueError("start must be before end")
+    lines = files.where((F.col("run_start") >= F.lit(a).cast("timestamp")) & (F.col("run_start") < F.lit(b).cast("timestamp")))
+    fits = F.col("minutes").isin(DEFAULT_MINUTES, 60) & (F.unix_seconds("run_start") % (F.col("minutes") * 60) == 0)
+    if odd := lines.where(~F.coalesce(fits, F.lit(False))).select("run_start", "minutes").first():
+        raise ValueError(f"a file of {odd.run_start} can't cover {odd.minutes} minutes; nothing was loaded")
+    judged = intake.judge(lines, F.col("minutes")).withColumn("run_start", F.date_trunc("hour", "run_start"))
+    judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _load(files.sparkSession, judged, aligned_starts(a, b, 60), wh, max_rate, 60, load_time or utc_now(), False, record=False)
+    finally:
+        judged.unpersist()
+
+
 def upsert_by_key(current: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Rows of ``new``, plus rows of ``current`` whose key ``new`` does not hold."""
     return current.join(new.select(key), key, "left_anti").unionByName(new.select(*current.columns))

@@ -84,7 +84,9 @@ class FactStore:
         glob = f"{self.root}/ts_date={{{','.join(days)}}}"
         try:
             return self.spark.read.schema(schema).option("basePath", self.root).parquet(glob)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
 
     def rows_per_interval(self, starts) -> dict[datetime, int]:
@@ -158,6 +160,28 @@ class FactStore:
             [start for start in starts if self.leaf_key(start) not in present],
         )
 
+    def append(self, facts: DataFrame) -> None:
+        """Add fact rows to their intervals; no stored row changes."""
+        self._spread(self.with_parts(facts)).write.mode("append").partitionBy(*PARTS).parquet(self.root)
+
+    def erase(self, keys: DataFrame) -> tuple[int, int]:
+        """Erase the rows that match ``keys``; return (rows before, rows erased).
+
+        ``keys`` has distinct values of some fact columns. Only intervals with such a row are
+        written again. Their old files go when the new ones are complete, so a lost
+        executor costs no row.
+        """
+        on, facts = keys.columns, self.read_all()
+        stored = facts.groupBy(*PARTS).agg(F.count("*").alias("n"))
+        hit = facts.join(keys, on, "left_semi").groupBy(*PARTS).agg(F.count("*").alias("gone"))
+        found = stored.join(hit, list(PARTS), "left").collect()  # one row for each interval
+        touched = {datetime.strptime(f"{r.ts_date} {r.ts_slot}", "%Y-%m-%d %H%M").replace(tzinfo=UTC): r for r in found if r.gone}
+        if touched:
+            days = [f"{s:%Y-%m-%d}" for s in touched]
+            kept = self.read_days(days).where(self.leaf_filter(touched)).join(keys, on, "left_anti")
+            self.replace(kept.select(*FACT_COLUMNS), list(touched), [s for s, r in touched.items() if r.gone < r.n])
+        return sum(r.n for r in found), sum(r.gone or 0 for r in found)
+
     def replace_interval(self, facts: DataFrame, start: datetime, load_time: datetime | None = None) -> tuple[int, int]:
         """Replace one interval's facts with ``facts`` and return (deleted, inserted) row counts.
 
@@ -197,7 +221,9 @@ class VersionedTable:
     def current_version(self) -> int | None:
         try:
             row = self._all().agg(F.max("version").alias("v")).first()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return None if row is None else row.v
 
@@ -207,6 +233,10 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self._all().where(F.col("version") == v).select(*self.schema.fieldNames())
 
+    def read_versions(self) -> DataFrame:
+        """The rows of all versions, older ones included."""
+        return self._all().select(*self.schema.fieldNames())
+
     def write_next(self, df: DataFrame) -> int:
         """Write ``df`` as the next version and return its number."""
         v = (self.current_version() or 0) + 1
@@ -219,6 +249,24 @@ class VersionedTable:
         )
         return v
 
+    def erase(self, keys: DataFrame) -> tuple[int, int]:
+        """Erase the rows that match ``keys`` from every version; return the newest one's (rows before, rows erased).
+
+        ``keys`` has distinct values of some columns. Versions without such rows stay as they are.
+        """
+        on, rows = keys.columns, self._all()
+        stored = rows.groupBy("version").agg(F.count("*").alias("n"))
+        hit = rows.join(keys, on, "left_semi").groupBy("version").agg(F.count("*").alias("gone"))
+        found = {r.version: r for r in stored.join(hit, "version", "left").collect()}
+        if touched := [v for v, r in found.items() if r.gone]:
+            kept = rows.where(F.col("version").isin(touched)).join(keys, on, "left_anti").select(*self.schema.fieldNames(), "version")
+            kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(self.root)
+        for v in touched:
+            if found[v].gone == found[v].n:
+                self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(f"{self.root}/version={v}")
+        newest = found.get(max(found, default=None))
+        return (newest.n, newest.gone or 0) if newest else (0, 0)
+
 
 def utc_now() -> datetime:
     """The load time stamped on written rows: now, UTC, whole microseconds."""

@@ -10,13 +10,16 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellscope.functions.intervals import leaf_path, partition_values
+from cellscope.functions.intervals import UTC, leaf_path, partition_values
 from cellscope.sources.parallel import run_all
 
 PARTITIONS = ("date", "hour", "minute")
+#: Only a line feed ends a line; a carriage return belongs to the line.
+LINE_END = "\n"
 LEAF_PATTERN = r"date=([0-9]{4}-[0-9]{2}-[0-9]{2})/hour=([0-9]{2})/minute=([0-9]{2})"
 
 
@@ -55,12 +58,19 @@ def land_raw(lines: DataFrame, root: str, max_records_per_file: int = 1_000_000)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "gzip")
+        .option("lineSep", LINE_END)
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(*PARTITIONS)
         .text(root)
     )
 
 
+def clear_intervals(spark: SparkSession, root: str, starts: list[datetime]) -> None:
+    """Replace the folders of the given intervals by empty ones."""
+    empty = spark.createDataFrame([], "value string")
+    run_all(lambda start: empty.write.mode("overwrite").text(leaf_path(root, start)), starts)
+
+
 def run_start_from_path(path_col=None):
     """The interval start encoded in a lake file's folder names."""
     path = path_col if path_col is not None else F.input_file_name()
@@ -77,7 +87,7 @@ def run_start_from_path(path_col=None):
 
 def read_raw(spark: SparkSession, root: str) -> DataFrame:
     """All landed lines as ``raw_record, run_start`` (the folder's interval)."""
-    df = spark.read.option("pathGlobFilter", "part-*.gz").option("recursiveFileLookup", "true").text(root)
+    df = spark.read.option("pathGlobFilter", "part-*.gz").option("recursiveFileLookup", "true").option("lineSep", LINE_END).text(root)
     return df.select(F.col("value").alias("raw_record"), run_start_from_path().alias("run_start"))
 
 
@@ -95,7 +105,7 @@ def stream_lines(spark: SparkSession, root: str, files_per_batch: int | None = N
     The folder names fill the ``date``, ``hour`` and ``minute`` columns of
     the fixed schema; nothing is inferred.
     """
-    reader = spark.readStream.schema(LAKE_TEXT_SCHEMA).option("pathGlobFilter", "part-*.gz")
+    reader = spark.readStream.schema(LAKE_TEXT_SCHEMA).option("pathGlobFilter", "part-*.gz").option("lineSep", LINE_END)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _from_partitions(reader.text(root))
@@ -108,6 +118,7 @@ def read_intervals(spark: SparkSession, root: str, starts) -> DataFrame:
         spark.read.schema(LAKE_TEXT_SCHEMA)
         .option("basePath", root.rstrip("/"))
         .option("pathGlobFilter", "part-*.gz")
+        .option("lineSep", LINE_END)
         .text(leaves)
     )
     return _from_partitions(df)
@@ -116,7 +127,7 @@ def read_intervals(spark: SparkSession, root: str, starts) -> DataFrame:
 def read_raw_interval(spark: SparkSession, root: str, start: datetime) -> DataFrame:
     """One interval's landed lines; an interval without any line is an error."""
     leaf = leaf_path(root, start)
-    df = spark.read.option("pathGlobFilter", "part-*.gz").text(leaf)
+    df = spark.read.option("pathGlobFilter", "part-*.gz").option("lineSep", LINE_END).text(leaf)
     out = df.select(F.col("value").alias("raw_record"), F.lit(start).cast("timestamp").alias("run_start"))
     if out.isEmpty():
         raise FileNotFoundError(f"no raw usage lines under {leaf}")
@@ -132,8 +143,8 @@ def write_quarantine(quarantine: DataFrame, root: str, empty_intervals: list[dat
     """Write quarantine rows as gzip JSON under their interval folders.
 
     Intervals in ``quarantine`` replace their folder; every interval in
-    ``empty_intervals`` gets an empty folder, replacing any earlier
-    quarantine, so a corrected interval keeps no stale rows.
+    ``empty_intervals`` that has an earlier quarantine gets an empty folder,
+    so a corrected interval keeps no stale rows.
     """
     starts = F.to_timestamp(F.col("run_start_utc"), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     out = _with_partitions(quarantine.withColumn("_start", starts), "_start").drop("_start")
@@ -145,13 +156,23 @@ def write_quarantine(quarantine: DataFrame, root: str, empty_intervals: list[dat
         .partitionBy(*PARTITIONS)
         .json(root)
     )
-    spark = quarantine.sparkSession
-    empty = spark.createDataFrame([], quarantine.schema)
-
-    def clear(start: datetime) -> None:
-        empty.write.mode("overwrite").option("compression", "gzip").json(leaf_path(root, start))
-
-    run_all(clear, empty_intervals)
+    if empty_intervals:
+        spark = quarantine.sparkSession
+        held = quarantined_intervals(spark, root, empty_intervals)
+        clear_intervals(spark, root, [start for start in empty_intervals if start in held])
+
+
+def quarantined_intervals(spark: SparkSession, root: str, starts: list[datetime]) -> set[datetime]:
+    """Those of the given intervals that have quarantined lines, found in one job over their days."""
+    days = sorted({f"{s.astimezone(UTC):%Y-%m-%d}" for s in starts})
+    reader = spark.read.schema(LAKE_TEXT_SCHEMA).option("basePath", root.rstrip("/"))
+    try:
+        found = reader.text(f"{root.rstrip('/')}/date={{{','.join(days)}}}").select(*PARTITIONS).distinct().collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()
+    return {datetime.strptime(f"{r.date} {r.hour}:{r.minute}", "%Y-%m-%d %H:%M").replace(tzinfo=UTC) for r in found}
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
