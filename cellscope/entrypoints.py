@@ -16,6 +16,7 @@ from cellscope.operators import gate as G
 from cellscope.operators import intake as I
 from cellscope.operators import quality as Q
 from cellscope.operators import network as N
+from cellscope.operators import watch as W
 from cellscope.operators.selection import ALL, Selection
 from cellscope.session import new_work_folder
 from cellscope.sources import lake
@@ -280,3 +281,16 @@ def resolve_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
 def audit_warehouse_keys(spark: SparkSession, folder: str) -> DataFrame:
     t = read_table
     return G.audit_warehouse_keys(t(spark, folder, "usage_facts"), t(spark, folder, "subscribers"), t(spark, folder, "towers"))
+
+
+# -- watching ----------------------------------------------------------------
+def interval_arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return W.interval_arrival_delay(read_table(spark, folder, "usage_raw"), read_table(spark, folder, "usage_landings"))
+
+
+def subscriber_churn_signals(spark: SparkSession, folder: str) -> DataFrame:
+    return W.subscriber_churn_signals(read_table(spark, folder, "usage_facts"), read_table(spark, folder, "subscribers"))
+
+
+def tower_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return W.tower_anomalies(read_table(spark, folder, "usage_facts"), read_table(spark, folder, "towers"))

@@ -1,6 +1,6 @@
 """Reading the warehouse tables of one folder.
 
-A folder holds one Parquet dataset per table (``usage_raw``, ``usage_facts``,
+A folder holds one Parquet dataset per table (``usage_raw``, ``usage_landings``, ``usage_facts``,
 ``subscribers``, ``subscriber_updates``, ``towers``, ``load_metrics`` and
 ``alert_rules``). Reads are lazy: Catalyst prunes the columns each query needs
 and pushes its filters down to the Parquet row groups.
@@ -14,6 +14,7 @@ from cellscope.session import ensure_utc
 
 TABLES = (
     "usage_raw",
+    "usage_landings",
     "usage_facts",
     "subscribers",
     "subscriber_updates",
