@@ -47,19 +47,32 @@ def thread(rows: DataFrame) -> DataFrame:
     )
 
 
-def _paths(links: DataFrame) -> DataFrame:
-    """Each last message (leaf) with every message before it and the distance (back)."""
-    answered = links.select(F.col("parent_id").alias("message_id")).distinct()
-    paths = links.join(answered, "message_id", "left_anti").select(F.col("message_id").alias("leaf"), "message_id", F.lit(0).alias("back"))
+def _jumps(links: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """From each message to the one 1, 2, 4, ... before it, and the messages that lead into a circle.
+
+    Every table leaves out the messages that are nearer to their first. Once a table
+    is as large as the one before, all of its messages are on the way into a circle.
+    """
     jumps = links.where("parent_id is not null").select("message_id", "parent_id")
     jumps = stage(jumps.join(links.select(F.col("message_id").alias("parent_id")), "parent_id", "left_semi"), "jumps")
-    step = 1
-    while not jumps.isEmpty() and step < 2**31:
-        further = paths.join(jumps, "message_id").select("leaf", F.col("parent_id").alias("message_id"), (F.col("back") + step).alias("back"))
-        paths = stage(paths.union(further), "paths")
+    tables, before, left = [], None, jumps.count()
+    while left and left != before:
+        tables.append(jumps)
         over = jumps.select(F.col("message_id").alias("parent_id"), F.col("parent_id").alias("top"))
         jumps = stage(jumps.join(over, "parent_id").select("message_id", F.col("top").alias("parent_id")), "jumps")
-        step *= 2
+        before, left = left, jumps.count()
+    return tables, jumps.select("message_id")
+
+
+def _paths(links: DataFrame) -> DataFrame:
+    """Each last message (leaf) with every message before it and the distance (back)."""
+    tables, circling = _jumps(links)
+    answered = links.select(F.col("parent_id").alias("message_id")).distinct()
+    leaves = links.join(answered, "message_id", "left_anti").join(circling, "message_id", "left_anti")
+    paths = leaves.select(F.col("message_id").alias("leaf"), "message_id", F.lit(0).alias("back"))
+    for i, jumps in enumerate(tables):
+        further = paths.join(jumps, "message_id").select("leaf", F.col("parent_id").alias("message_id"), (F.col("back") + 2**i).alias("back"))
+        paths = stage(paths.union(further), "paths")
     return paths
 
 
@@ -70,8 +83,8 @@ def format_threads(messages: DataFrame, branches: int = 1, learn: str = "assista
     tree), conv_id, role, text and score (null: 0). Returns a row per path: conv_id,
     leaf, conversation (the formatted text) and loss_spans, the start and length in code
     points of each text whose role is ``learn``. Null roles and texts are empty.
-    Messages that answer each other in a circle have no first message and no last, so no
-    path. Equal scores go to the smaller message_id.
+    Messages that answer each other in a circle have no first message; they and all
+    answers to them give no path. Equal scores go to the smaller message_id.
     """
     links = messages.select("message_id", "parent_id")
     steps = _paths(links).join(messages.select("message_id", "conv_id", F.coalesce("score", F.lit(0.0)).alias("score")), "message_id")

@@ -16,6 +16,8 @@ from .words import WORD
 
 #: Hash ranges that a source is divided into for running totals.
 _RANGES = 4096
+#: What a plan tells about each document.
+_ADDED = ("size", "source_size", "target", "taken", "takes")
 
 
 def ranked_schedule(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), tilt: float = 0.5) -> DataFrame:
@@ -61,19 +63,21 @@ def plan_mix(docs: DataFrame, schedule: DataFrame, most: int = 3) -> DataFrame:
     ``schedule`` has source, first and last: weights above 0 at the start and end of
     training (see :func:`ranked_schedule`). Adds size (words in the text, 0 for null),
     source_size, target (the source's words in the mix), taken (words of this row,
-    repeats counted) and takes: for each time it is used, from first to last,
-    the words and the position in training from 0 to 1. Sources are used in the order
-    of a hash, over and over until their target is met; the last document is cut there.
-    Rows of a source without words take nothing. A repeated row is a document of its own.
+    repeats counted) and takes: the position in training, from 0 to 1, of each time it is
+    used. Columns of these names are replaced, all others kept. Sources are used in the order
+    of a hash, over and over until their target is met. Documents are used whole: the last
+    one counts if the source's words then come nearer to the target.
+    Rows without words take nothing. A repeated row is a document of its own.
 
     Running totals are taken in hash ranges first, so a source with most of
     the rows is spread over as many tasks as there are ranges.
     """
-    order = F.xxhash64("doc_id")
-    sized = docs.withColumns(
+    order = F.xxhash64("_doc_id")
+    kept = [c for c in docs.columns if c not in _ADDED]
+    sized = docs.select(*(F.col(c).alias(f"_{c}") for c in kept)).withColumns(
         {
-            "size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
-            "key": _key(),
+            "size": F.coalesce(F.regexp_count("_text", F.lit(WORD)), F.lit(0)).cast("long"),
+            "key": _key("_source"),
             "place": order,
             "range": F.pmod(F.shiftrightunsigned(order, 20), F.lit(_RANGES)),
         }
@@ -84,28 +88,21 @@ def plan_mix(docs: DataFrame, schedule: DataFrame, most: int = 3) -> DataFrame:
     sizes = ranges.groupBy("key").agg(F.sum("words").alias("source_size"))
     parts = starts.join(_targets(sizes, schedule, most), "key").drop("words")
 
-    within = Window.partitionBy("key", "range").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("key", "range").orderBy("place", "_doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = sized.join(parts, ["key", "range"]).withColumn("start", F.col("start") + F.coalesce(F.sum("size").over(within), F.lit(0)))
 
     def take(i: Column) -> Column:
         start = F.col("start") + i * F.col("source_size")
-        words = F.least(F.col("size"), F.greatest(F.floor("target") - start, F.lit(0))).cast("long")
         both, done = F.col("first") + F.col("last"), start / F.col("target")
         at = done * both / (F.col("first") + F.sqrt(F.col("first") ** 2 + (F.col("last") - F.col("first")) * both * done))
-        return F.struct(words.alias("words"), at.alias("position"))
+        return F.when(start + F.col("size") / 2 <= F.col("target"), at)
 
-    takes = F.filter(F.transform(F.sequence(F.lit(0), F.lit(most - 1)), take), lambda t: t["words"] > 0)
-    placed = placed.withColumn("takes", F.when((F.col("size") > 0) & (F.col("target") > 0), takes).otherwise(F.array().cast("array<struct<words:bigint,position:double>>")))
-    taken = F.aggregate("takes", F.lit(0).cast("long"), lambda total, t: total + t["words"])
-    return placed.withColumn("taken", taken).select(*docs.columns, "size", "source_size", "target", "taken", "takes")
+    takes = F.array_compact(F.transform(F.sequence(F.lit(0), F.lit(most - 1)), take))
+    placed = placed.withColumn("takes", F.when((F.col("size") > 0) & (F.col("target") > 0), takes).otherwise(F.array().cast("array<double>")))
+    placed = placed.withColumn("taken", F.col("size") * F.size("takes"))
+    return placed.select(*(F.col(f"_{c}").alias(c) for c in kept), *_ADDED)
 
 
 def training_order(plan: DataFrame, columns: list[str]) -> DataFrame:
-    """The mix itself: ``columns`` of each use of a document, range-sorted by training position.
-
-    A document that the end of its source's target cuts keeps its first words.
-    """
-    used = plan.select(*columns, "size", F.explode("takes").alias("take"))
-    first = F.concat(F.lit(r"^[\x20\x09-\x0D]*(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+){"), F.col("take.words").cast("string"), F.lit("}+"))
-    text = F.when(F.col("take.words") < F.col("size"), F.rtrim(F.regexp_substr("text", first))).otherwise(F.col("text"))
-    return used.withColumn("text", text).orderBy("take.position", "doc_id").select(*columns)
+    """The mix itself: ``columns`` of each use of a document, range-sorted by training position."""
+    return plan.select(*columns, F.explode("takes").alias("takes")).orderBy("takes", "doc_id").select(*columns)

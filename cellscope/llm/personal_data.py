@@ -135,7 +135,7 @@ def _discovered(values: DataFrame, rounds: int, support: int, share: float) -> D
 
 
 def find_personal_data(docs: DataFrame, rounds: int = 2, support: int = 3, share: float = 0.8) -> DataFrame:
-    """Add ``checked`` and ``spans`` to each row of ``docs`` (doc_id, text).
+    """Add ``checked`` and ``spans`` to each row of ``docs`` (doc_id, text); columns of these names are replaced.
 
     Both are arrays of start, rank (of the kind in :data:`KINDS`) and end in code
     points, sorted. ``checked`` has the valid formats, ``spans`` also what
@@ -143,10 +143,11 @@ def find_personal_data(docs: DataFrame, rounds: int = 2, support: int = 3, share
     values are known, and these are at least ``share`` of all. A null
     text has no spans. A doc_id that occurs again must have the same text.
     """
+    docs = docs.drop("checked", "spans")
     tagged = docs.withColumn("checked", F.coalesce(checked_spans(F.col("text")), F.array().cast(_SPANS)))
     values = stage(_values(tagged), "values")
-    more = _discovered(values, rounds, support, share).groupBy("doc_id").agg(F.collect_set(F.struct("start", "rank", "end")).alias("more"))
-    spans = F.array_sort(F.concat("checked", F.coalesce(F.col("more").cast(_SPANS), F.array().cast(_SPANS))))
+    more = _discovered(values, rounds, support, share).groupBy("doc_id").agg(F.collect_set(F.struct("start", "rank", "end")).alias("spans"))
+    spans = F.array_sort(F.concat("checked", F.coalesce(F.col("spans").cast(_SPANS), F.array().cast(_SPANS))))
     return tagged.join(more, "doc_id", "left").withColumn("spans", spans).select(*docs.columns, "checked", "spans")
 
 

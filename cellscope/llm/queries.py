@@ -19,7 +19,7 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix of all words with source weights 1, 2, 3 takes of each document, in training order."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", "source")
     plan = mixing.plan_mix(docs, mixing.ranked_schedule(docs))
-    columns = ["doc_id", "size", "source_size", "target", "taken", F.col("takes.position").alias("positions")]
+    columns = ["doc_id", "size", "source_size", "target", "taken", F.col("takes").alias("positions")]
     return plan.select(*columns).orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
 
 

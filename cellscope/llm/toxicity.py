@@ -49,8 +49,11 @@ def _probability(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
-    """Logistic regression by Newton steps; the last column is the constant."""
+    """Logistic regression by Newton steps; the last column is the constant. Without rows nothing is in the category."""
     weights = np.zeros(x.shape[1])
+    if not len(y):
+        weights[-1] = -30
+        return weights
     penalty = np.full(x.shape[1], ridge)
     penalty[-1] = 1e-6
     for _ in range(12):
@@ -91,6 +94,17 @@ def _read(text: str | None) -> tuple[set[str], list[float]]:
     return {f for w in set(found) for f in _features(w)}, _shape(found, text or "")
 
 
+def _unseen(texts: list[str], y: np.ndarray, shapes: np.ndarray, before: np.ndarray, features: int, folds: int) -> np.ndarray:
+    """Each document's probability by a model whose features and weights come from the other folds."""
+    fold, unseen = np.arange(len(y)) % folds, np.zeros(len(y))
+    for k in range(folds):
+        rest = np.flatnonzero(fold != k)
+        chosen = _choose([texts[i] for i in rest], y[rest], features)
+        x = _matrix((t.split() for t in texts), shapes, chosen, before)
+        unseen[fold == k] = _probability(x[fold == k], _fit(x[rest], y[rest]))
+    return unseen
+
+
 def train_chain(
     docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = ("quality", "toxic"), most: int = 3000, features: int = 400, folds: int = 4
 ) -> list[Link]:
@@ -98,7 +112,8 @@ def train_chain(
 
     ``labels`` has doc_id and a 0/1 column for each category; rows with a null label are
     left out. At most ``most`` labelled documents are used, chosen by a hash of doc_id. A
-    category with one label only, or without rows, gets a constant prediction.
+    category with one label only gets nearly that label everywhere, and without labelled
+    documents no text is in any category.
     """
     sample = labels.dropna(subset=["doc_id", *categories]).select("doc_id", *categories).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     marked = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "text", *categories)
@@ -120,10 +135,8 @@ def train_chain(
         chosen = _choose(texts, y, features)
         x = _matrix((t.split() for t in texts), shapes, chosen, before)
         chain.append(Link(category, chosen, _fit(x, y)))
-        fold, unseen = np.arange(len(y)) % folds, np.zeros(len(y))
-        for k in range(folds):
-            unseen[fold == k] = _probability(x[fold == k], _fit(x[fold != k], y[fold != k]))
-        before = np.hstack([before, unseen[:, None]])
+        if category != categories[-1]:
+            before = np.hstack([before, _unseen(texts, y, shapes, before, features, folds)[:, None]])
     return chain
 
 

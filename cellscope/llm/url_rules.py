@@ -15,7 +15,12 @@ _RULE = "rule string, host string, path string, verdict string"
 
 
 def rule_table(spark: SparkSession, rules: dict[str, str]) -> DataFrame:
-    """Rules like ``{"example.net/en/": "allow"}`` as a table: a host, then the start of a path."""
+    """Rules like ``{"example.net/en/": "allow"}`` as a table: a host, then the start of a path.
+
+    A rule that names no host, such as ``/``, is an error.
+    """
+    if nameless := [rule for rule in rules if not _split(rule)[0]]:
+        raise ValueError(f"rules without a host: {nameless}")
     rows = [(rule, *_split(rule), verdict) for rule, verdict in rules.items()]
     return spark.createDataFrame(rows, _RULE)
 
@@ -61,7 +66,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         "token",
         "rule",
         "verdict",
-        F.concat(F.lit(r"(?s)^(?:[^/]*\.)?\Q"), "host", F.lit(r"\E\Q"), F.coalesce("path", F.lit("")), F.lit(r"\E")).alias("pattern"),
+        F.concat(F.lit(r"(?s)^(?:[^/]*\.)?\Q"), "host", F.lit(r"\E(?=/|\z)\Q"), F.coalesce("path", F.lit("")), F.lit(r"\E")).alias("pattern"),
     )
     fits = F.regexp_like(F.concat("host", "path"), F.col("pattern"))
     best = F.min_by(F.struct("rule", "verdict"), F.struct(-F.length("rule"), "rule"))

@@ -90,13 +90,14 @@ def test_mix_meets_targets(spark):
     rows = [(i, "w " * (i % 7), f"s{i % 3}" if i % 5 else None) for i in range(300)] + [(999, None, "s1"), (1000, "w", "tiny")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     plan = mixing.plan_mix(docs, mixing.ranked_schedule(docs))
-    taken, sizes = {}, {}
+    taken, sizes, targets = {}, {}, {}
     for r in plan.collect():
-        assert r.taken <= 3 * r["size"]
+        assert r.taken <= 3 * r["size"] and r.taken % max(r["size"], 1) == 0
         taken[r.source] = taken.get(r.source, 0) + r.taken
         sizes[r.source] = sizes.get(r.source, 0) + r["size"]
-        assert taken[r.source] <= r.target <= 3 * r.source_size
-    assert sum(sizes.values()) - sum(taken.values()) <= len(sizes)
+        targets[r.source] = r.target
+    assert all(abs(taken[s] - targets[s]) <= 3 and targets[s] <= 3 * sizes[s] for s in sizes), "texts have up to 6 words"
+    assert sum(targets.values()) == pytest.approx(sum(sizes.values()))
     mixed = mixing.training_order(plan, docs.columns).collect()
     assert sum(len((r.text or "").split()) for r in mixed) == sum(taken.values())
 
