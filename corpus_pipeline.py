@@ -14,6 +14,17 @@ from cellscope.llm import mixing, near_copies, packing, personal_data, toxicity
 from cellscope.llm.stages import stage, with_place
 
 
+def _aside(docs: DataFrame, *used: str) -> DataFrame:
+    """``used`` columns of ``docs``, and the others in the struct ``rest``, where their names can't clash."""
+    return docs.select(*used, F.struct(*(c for c in docs.columns if c not in used)).alias("rest"))
+
+
+def _back(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` that :func:`_aside` was given, with n_chars as the texts now are."""
+    docs = docs.select(*(c if c in docs.columns and c != "rest" else F.col("rest")[c].alias(c) for c in columns))
+    return docs.withColumn("n_chars", F.length("text").cast("long")).select(*columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Reject documents that the classifier chain holds for toxic."""
     labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
@@ -29,15 +40,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by its kind in brackets."""
-    found = personal_data.find_personal_data(docs)
-    text = personal_data.masked(F.col("text"), F.col("spans"))
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    found = personal_data.find_personal_data(_aside(docs, "doc_id", "text"))
+    text = personal_data.masked(F.col("text"), F.col("spans")).alias("text")
+    return _back(found.select("doc_id", text, "rest"), docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take documents by source weight and put them in training order; some are used again."""
-    plan = mixing.plan_mix(docs, mixing.ranked_schedule(docs))
-    return mixing.training_order(plan, docs.columns).withColumn("n_chars", F.length("text").cast("long"))
+    plan = mixing.plan_mix(_aside(docs, "doc_id", "text", "source"), mixing.ranked_schedule(docs))
+    return _back(mixing.training_order(plan, ["doc_id", "text", "source", "rest"]), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
