@@ -12,6 +12,7 @@ from datetime import date
 
 from cellscope.operators import customers as C
 from cellscope.operators import explore as X
+from cellscope.operators import feed, forecast, history, movement
 from cellscope.operators import gate as G
 from cellscope.operators import intake as I
 from cellscope.operators import quality as Q
@@ -294,3 +295,23 @@ def subscriber_churn_signals(spark: SparkSession, folder: str) -> DataFrame:
 
 def tower_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return W.tower_anomalies(read_table(spark, folder, "usage_facts"), read_table(spark, folder, "towers"))
+
+
+def forecast_tower_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_tower_traffic(read_table(spark, folder, "usage_facts"), read_table(spark, folder, "towers"))
+
+
+def cloned_sim_suspects(spark: SparkSession, folder: str) -> DataFrame:
+    return movement.cloned_sim_suspects(*(read_table(spark, folder, t) for t in ("usage_facts", "subscribers", "towers")))
+
+
+def plan_usage_at_event_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the subscriber history in the shared work folder and report usage by it."""
+    versions = history.subscriber_history(read_table(spark, folder, "subscribers"), read_table(spark, folder, "subscriber_updates"))
+    path = new_work_folder(spark, "subscriber-history")
+    versions.write.parquet(path)
+    return history.plan_usage_at_event_time(I.typed_valid_events(_raw(spark, folder)), spark.read.schema(versions.schema).parquet(path))
+
+
+def profile_feed_fields(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.profile_feed_fields(read_table(spark, folder, "usage_raw"))

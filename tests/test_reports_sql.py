@@ -8,10 +8,10 @@ import duckdb
 import pytest
 
 from cellscope import entrypoints
-from cellscope.operators import customers, explore, gate, network, quality, star, watch
+from cellscope.operators import customers, explore, gate, history, movement, network, quality, star, watch
 from cellscope.sources.tables import TABLES
 
-MODULES = (network, customers, explore, quality, gate, star, watch)
+MODULES = (network, customers, explore, quality, gate, star, watch, history, movement)
 IGNORED = {"load_ts", "quarantine_ts"}
 
 
