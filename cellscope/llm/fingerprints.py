@@ -68,8 +68,9 @@ def likeness(a: Column, b: Column) -> Column:
     """Estimate from two fingerprints the share of paragraphs, 0 to 1, that both documents have.
 
     With a sign for each bit instead of 0 and 1, the squared difference of two
-    counters is on average the number of paragraphs that only one document has. Two
-    documents without paragraphs are alike.
+    counters is on average the number of paragraphs that only one document has. One that
+    it has m times counts m * m times there, so documents that differ in an often repeated
+    paragraph look less alike than they are. Two documents without paragraphs are alike.
     """
     more = a[0] - b[0]
 
