@@ -4,9 +4,10 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from cellscope.llm.near_copies import near_copies
+from cellscope.llm.near_copies import near_copies, rarest, shingle_frequency, shingles
 from cellscope.llm.near_vectors import near_vectors
 from cellscope.llm.repeated_spans import remove_repeated_spans
 
@@ -55,6 +56,17 @@ def test_near_copies_equal_brute_force(spark, width, percent, block):
     assert got == {i: (len(sets[i]), want[i]) for i in sets}
 
 
+def test_shared_passage_draws_no_unrelated_texts_together(spark):
+    """Made-up texts, each of its own words and one passage that all hold."""
+    passage = " ".join(f"p{i}" for i in range(40))
+    texts = [" ".join(f"t{i}w{j}" for j in range(60)) + " " + passage for i in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    frequency = shingle_frequency(docs, 5)
+    kept = [rarest(shingles(t.encode(), 5), frequency, 80) for t in texts]
+    assert {len(k) for k in kept} == {20}  # a fifth of 96 shingles, and one more
+    assert len(np.unique(np.concatenate(kept))) == 30 * 20
+
+
 def test_near_copies_of_no_rows(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
