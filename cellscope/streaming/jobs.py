@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.functions import measures as M
-from cellscope.functions.intervals import parse_start
+from cellscope.functions.intervals import UTC, parse_start
 from cellscope.operators import explore, intake
 from cellscope.plans.load import Warehouse, load_intervals
 from cellscope.schemas import FACT_SCHEMA, USAGE_RAW_SCHEMA
@@ -151,8 +153,8 @@ def stream_alert_transitions(
 
     Usage per hour and tower is a streaming aggregation (update mode: each
     batch emits the full current values of the cells it changed). A batch
-    appends those cells under their hour's folder, re-reads only the hours it
-    touched to rebuild their hourly readings, appends the readings, and
+    appends those cells under their day's folder, one file a day, re-reads only
+    the hours it touched to rebuild their hourly readings, appends the readings, and
     re-evaluates every rule over the hourly series (one row per hour). Each
     rule's triggered state therefore carries across batches, late rows that
     change an earlier hour are honoured, and a batch's cost follows the
@@ -166,26 +168,25 @@ def stream_alert_transitions(
     result_sink = BatchSink(f"{root}/transitions")
 
     def newest(df: DataFrame, keys) -> DataFrame:
-        values = [c for c in df.columns if c not in (*keys, "batch_id", "hour_key")]
+        values = [c for c in df.columns if c not in (*keys, "batch_id", "day")]
         picked = df.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
         return picked.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
     def handle(updates: DataFrame, batch_id: int) -> None:
-        hour_key = F.date_format("reading_hour", "yyyyMMddHH")
         updates = updates.persist()  # used twice; do not run the batch's aggregation again
         try:
-            touched = [r.k for r in updates.select(hour_key.alias("k")).distinct().collect()]
-            if touched:
-                (
-                    updates.withColumn("batch_id", F.lit(batch_id)).withColumn("hour_key", hour_key)
-                    .write.mode("append").partitionBy("hour_key").parquet(cells_root)
-                )
+            hours = [r.h for r in updates.select(F.unix_seconds("reading_hour").alias("h")).distinct().collect()]
+            if hours:
+                day = F.date_format("reading_hour", "yyyyMMdd")
+                cells = updates.withColumn("batch_id", F.lit(batch_id)).withColumn("day", day)
+                cells.repartition("day").write.mode("append").partitionBy("day").parquet(cells_root)
         finally:
             updates.unpersist()
-        if not touched:
+        if not hours:
             return
-        paths = [f"{cells_root}/hour_key={k}" for k in touched]
-        changed = spark.read.option("basePath", cells_root).parquet(*paths)
+        days = sorted({f"{datetime.fromtimestamp(h, UTC):%Y%m%d}" for h in hours})
+        changed = spark.read.option("basePath", cells_root).parquet(*(f"{cells_root}/day={d}" for d in days))
+        changed = changed.where(F.unix_seconds("reading_hour").isin(hours))
         current = newest(changed, ["reading_hour", "tower_key"])
         hourly = current.groupBy("reading_hour").agg(*M.resum(), F.count(F.lit(1)).alias("active_towers"))
         hourly.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(readings_root)

@@ -1,7 +1,10 @@
 """Streaming jobs end where their batch twins are, across micro-batches and a restart."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
+from cellscope import entrypoints
 from cellscope.operators import gate
 from cellscope.operators import network
 from cellscope.operators.star import Star
@@ -42,6 +45,16 @@ def test_traffic_trend_stream_counts_late_rows(spark, small, scratch):
     assert same(S.traffic_trend_result(spark, sink), network.traffic_trend(Star.load(spark, small)))
 
 
+def test_alert_stream_keeps_few_files(spark, small, scratch):
+    tables = [read_table(spark, small, t) for t in ("subscribers", "towers", "load_metrics", "alert_rules")]
+    facts = read_table(spark, small, "usage_facts")
+    facts.coalesce(1).write.parquet(f"{scratch}/src")
+    S.stream_alert_transitions(spark, f"{scratch}/src", *tables, f"{scratch}/ckpt", f"{scratch}/sink")
+    days = facts.select(F.to_date("event_ts")).distinct().count()
+    assert 0 < len(list(Path(f"{scratch}/sink/cells").rglob("*.parquet"))) <= days
+    assert same(S.alert_transitions_result(spark, f"{scratch}/sink"), entrypoints.alert_transitions(spark, small))
+
+
 def test_ingest_from_the_lake_equals_a_backfill(spark, small, scratch):
     from cellscope.plans import load as L
     from cellscope.sources import lake
