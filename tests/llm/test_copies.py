@@ -7,7 +7,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cellscope.llm.near_copies import near_copies, rarest, shingle_frequency, shingles
+from cellscope.llm.components import components
+from cellscope.llm.near_copies import COMMON, PAIRED, _neighbours, near_copies, rarest, shingle_frequency, shingles
 from cellscope.llm.near_vectors import near_vectors
 from cellscope.llm.repeated_spans import remove_repeated_spans
 
@@ -67,6 +68,16 @@ def test_shared_passage_draws_no_unrelated_texts_together(spark):
     assert len(np.unique(np.concatenate(kept))) == 30 * 20
 
 
+def test_one_common_shingle_joins_no_two_texts(spark):
+    pair = [(1, 100, 1), (1, 100, 2)]  # (part, n_shingles, set_id)
+    near = [(10 + i, 100, s) for i in range(COMMON) for s in (3, 4)]
+    short = [(20, 1, 5), (20, 1, 6)]
+    crowd = [(30, 100, 100 + i) for i in range(3 * PAIRED)]
+    parts = spark.createDataFrame(pair + near * 2 + short + crowd, "part long, n_shingles long, set_id long")
+    joined = {r.vertex: r.component for r in components(_neighbours(parts, 80)).collect()}
+    assert joined == {3: 3, 4: 3, 5: 5, 6: 5} | {s: 100 for _, _, s in crowd}
+
+
 def test_near_copies_of_no_rows(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
