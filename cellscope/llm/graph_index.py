@@ -48,32 +48,35 @@ class Graph:
                 inside = self.levels[new] >= layer
                 if not inside.any():
                     break
-                peers = np.broadcast_to(new[inside], (int(inside.sum()), int(inside.sum())))
-                found = near[inside]
                 if layer:
-                    top = np.flatnonzero(self.levels[: new[0]] >= layer)
-                    found = np.broadcast_to(top, (len(peers), len(top)))
-                self._link(new[inside], np.hstack([found, peers]), layer)
+                    self._link(new[inside], near[inside, :0], np.flatnonzero(self.levels >= layer), layer)
+                else:
+                    self._link(new, near, new, layer)
 
-    def _link(self, own: np.ndarray, candidates: np.ndarray, layer: int) -> None:
+    def _link(self, own: np.ndarray, found: np.ndarray, shared: np.ndarray, layer: int) -> None:
+        """Link each of ``own`` to the best of its row of ``found`` and of ``shared``, which all have in common."""
         table = self.layers[layer]
         width = table.shape[1]
-        likeness = np.einsum("nd,ncd->nc", self.vectors[own], self.vectors[candidates])
+        candidates = np.hstack([found, np.broadcast_to(shared, (len(own), len(shared)))])
+        likeness = np.einsum("nd,ncd->nc", self.vectors[own], self.vectors[found])
+        likeness = np.hstack([likeness, self.vectors[own] @ self.vectors[shared].T])
         likeness[(candidates == own[:, None]) | (candidates < 0)] = -2
-        best = np.argsort(-likeness, axis=1)[:, : self.links]
+        best = np.argpartition(-likeness, min(self.links, likeness.shape[1] - 1), axis=1)[:, : self.links]
         chosen = np.take_along_axis(candidates, best, 1)
         chosen[np.take_along_axis(likeness, best, 1) < -1.5] = -1
         table[own, : chosen.shape[1]] = chosen
-        for a, row in zip(own, chosen, strict=True):
-            for b in row[row >= 0]:
-                free = np.flatnonzero(table[b] < 0)
-                if len(free):
-                    table[b, free[0]] = a
-                elif a not in table[b]:
-                    others = self.vectors[table[b]] @ self.vectors[b]
-                    worst = int(np.argmin(others))
-                    if others[worst] < self.vectors[a] @ self.vectors[b]:
-                        table[b, worst] = a
+        # each chosen vector links back, and keeps the best of its old and new links
+        ends, starts = chosen[chosen >= 0], np.repeat(own, (chosen >= 0).sum(1))
+        touched = np.unique(ends)
+        old = table[touched]
+        ends = np.concatenate([np.repeat(touched, (old >= 0).sum(1)), ends])
+        starts = np.concatenate([old[old >= 0], starts])
+        ends, starts = np.divmod(np.unique(ends * len(self.vectors) + starts), len(self.vectors))
+        order = np.lexsort((-np.einsum("nd,nd->n", self.vectors[ends], self.vectors[starts]), ends))
+        ends, starts = ends[order], starts[order]
+        place = np.arange(len(ends)) - np.searchsorted(ends, ends)
+        table[touched] = -1
+        table[ends[place < width], place[place < width]] = starts[place < width]
 
     def search(self, queries: np.ndarray, beam: int, batch: int = 512) -> tuple[np.ndarray, np.ndarray]:
         """The ``beam`` best vectors found for each query, and their cosines; best first, -1: none."""
@@ -113,8 +116,9 @@ class Graph:
             around[:, 1:][around[:, 1:] == around[:, :-1]] = -1
             around[seen[active[:, None], around]] = -1  # -1 is the last column
             seen[active[:, None], around] = True
-            likeness = np.einsum("qd,qcd->qc", queries[active], self.vectors[around])
-            likeness[around < 0] = -2
+            likeness = np.full(around.shape, -2, np.float32)
+            query, place = np.nonzero(around >= 0)
+            likeness[query, place] = np.einsum("nd,nd->n", queries[active[query]], self.vectors[around[query, place]])
             all_ids, all_scores = np.hstack([ids[active], around]), np.hstack([scores[active], likeness])
             all_open = np.hstack([open_[active], around >= 0])
             best = np.argsort(-all_scores, axis=1, kind="stable")[:, :beam]

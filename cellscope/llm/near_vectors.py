@@ -1,12 +1,15 @@
 """Near duplicates among embeddings, found with one small-world graph per shard.
 
-1. Vectors are dealt into shards of bounded size. In a shard, a vector close to
+1. Every vector belongs to the cell of its nearest centre. A cell is a shard, or several
+   of bounded size. In a shard, a vector close to
    an earlier one joins it as a member; only the others, the leaders, enter the
    shard's graph. All members of a leader are links of each other by the triangle
    inequality on angles, so a large group of copies is counted and never paired.
 2. Each graph is audited: its beam widens until sampled searches find nearly all
    that brute force finds. A search whose whole beam is near widens its own.
-3. Every leader is searched in every shard, in blocks of bounded size.
+3. A leader is searched in every cell whose centre is about as near to one of its members
+   as the member's own. How near is measured on a sample, so that nearly all pairs at the limit
+   share a cell. The number of these cells grows much more slowly than that of all cells.
 4. For two leaders near each other, angles decide most members at once. The rest are
    compared by their cosine in double precision. Linked leaders form components.
 """
@@ -25,7 +28,8 @@ from .components import components
 from .graph_index import Graph
 from .stages import stage
 
-_ROWS = "shard long, vec_id long, leader long, angle double, unit array<double>, graph binary"
+_ROWS = "cell long, part long, vec_id long, leader long, angle double, unit array<double>, around array<long>, graph binary"
+_SAMPLE = 16384  # vectors that centres are fitted on; every vector is indexed
 _SLACK = 1e-4  # radians; covers the graph's single precision
 
 
@@ -41,6 +45,50 @@ def _angle(cosine: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosine, -1, 1))
 
 
+def _fit(sample: np.ndarray, count: int, limit: float, share: float) -> tuple[np.ndarray, float]:
+    """Centres of up to ``count`` cells, and the margin within which another centre counts as near.
+
+    When sampled vectors turn by the angle ``limit``, the share ``share`` of them stays within
+    reach: the old or the new vector has the other's cell among its near ones.
+    """
+    rng = np.random.default_rng(0)
+    sample = np.unique(sample, axis=0)
+    centres = sample[rng.choice(len(sample), max(1, min(count, len(sample) // 16)), replace=False)]
+    for _ in range(8):
+        own, total = (sample @ centres.T).argmax(1), np.zeros_like(centres)
+        np.add.at(total, own, sample)
+        length = np.linalg.norm(total, axis=1, keepdims=True)
+        centres = np.where(length > 1e-9, total / np.maximum(length, 1e-9), centres)
+    turn = rng.permutation(sample) - rng.permutation(sample)  # spread like the vectors themselves
+    turn -= np.einsum("nd,nd->n", turn, sample)[:, None] * sample
+    turn /= np.maximum(np.linalg.norm(turn, axis=1, keepdims=True), 1e-9)
+    old, new = sample @ centres.T, (math.cos(limit) * sample + math.sin(limit) * turn) @ centres.T
+    rows = np.arange(len(sample))
+    gaps = np.minimum(old.max(1) - old[rows, new.argmax(1)], new.max(1) - new[rows, old.argmax(1)])
+    return centres, float(np.quantile(gaps, share))
+
+
+def _in_cells(usable: DataFrame, shards: int, limit: float, share: float) -> DataFrame:
+    """Add each vector's cell, and around: its near cells, its own included."""
+    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(_SAMPLE).select("unit").toArrow().to_pandas()["unit"]
+    fitted, first = {}, 0
+    for dims, units in sample.groupby(sample.map(len)):
+        centres, margin = _fit(np.stack(units), math.ceil(shards * len(units) / len(sample)), limit, share)
+        fitted[dims] = first, centres, margin
+        first += len(centres)
+
+    def place(batches):
+        for batch in batches:
+            for dims, rows in batch.groupby(batch["unit"].map(len)):
+                # a length too rare for the sample has one cell
+                start, centres, margin = fitted.get(dims, (-dims, np.zeros((1, dims)), 0.0))
+                likeness = np.stack(rows["unit"]) @ centres.T
+                near = likeness >= likeness.max(1, keepdims=True) - margin
+                yield rows.assign(cell=start + likeness.argmax(1), around=[start + np.flatnonzero(n) for n in near])
+
+    return usable.mapInPandas(place, "vec_id long, unit array<double>, cell long, around array<long>")
+
+
 def _wide_search(graph: Graph, queries: np.ndarray, beam: int, least: float) -> list[tuple[np.ndarray, np.ndarray]]:
     """All found vectors with a cosine of ``least`` or more; full beams are widened."""
     out: list = [None] * len(queries)
@@ -97,7 +145,7 @@ def _index(ball: float, reach: float, recall: float):
         beam = _audited(graph, math.cos(reach), recall)
         blob = pickle.dumps((ids[leaders], beam, graph))
         graphs = [blob] + [None] * (len(ids) - 1)  # one row of the shard carries its graph
-        return pd.DataFrame({"shard": rows["shard"].to_numpy(), "vec_id": ids, "leader": ids[leader], "angle": angle, "unit": list(units), "graph": graphs})
+        return rows.assign(leader=ids[leader], angle=angle, graph=graphs)[["cell", "part", "vec_id", "leader", "angle", "unit", "around", "graph"]]
 
     return run
 
@@ -129,16 +177,22 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, shard_size: int = 8192
     reach = min(math.pi, limit + 2 * ball + _SLACK)
     usable = vectors.select("vec_id", unit_vector(F.col("embedding")).alias("unit")).where("unit is not null")
     shards = max(1, math.ceil(vectors.count() / shard_size))
-    shard = F.size("unit") * shards + F.pmod(F.xxhash64("vec_id"), F.lit(shards))
-    rows = stage(usable.withColumn("shard", shard.cast("long")).groupBy("shard").applyInPandas(_index(ball, reach, recall), _ROWS), "shards")
+    placed = _in_cells(usable, shards, limit, 1 - (1 - recall) / 10)
+    parts = placed.groupBy("cell").agg(F.ceil(F.count("*") / (2 * shard_size)).alias("parts"))
+    placed = placed.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts")).drop("parts")
+    rows = stage(placed.groupBy("cell", "part").applyInPandas(_index(ball, reach, recall), _ROWS), "shards")
 
     members = rows.select("vec_id", "leader", "angle", "unit")
-    block = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(shards))
-    every = F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))
-    queries = members.where("vec_id = leader").select("vec_id", "unit", block.alias("block"), F.explode(every).alias("k"))
-    queries = queries.withColumn("shard", F.size("unit") * shards + F.col("k"))
-    graphs = rows.where("graph is not null").select("shard", "graph", F.explode(every).alias("block"))
-    found = queries.groupBy("shard", "block").cogroup(graphs.groupBy("shard", "block")).applyInPandas(_search(reach), "a long, b long, apart double")
+    wanted = stage(rows.select("leader", F.explode("around").alias("cell")).distinct(), "searches")
+    blocks = wanted.groupBy("cell").agg(F.ceil(F.count("*") / shard_size).alias("blocks"))
+    targets = rows.select("cell", "part").distinct().join(blocks, "cell")
+    leaders = members.where("vec_id = leader").select("vec_id", "leader", "unit")
+    queries = wanted.join(leaders, "leader").join(targets, "cell").withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit(1)), "blocks"))
+    queries = queries.select("cell", "part", "block", "vec_id", "unit")
+    graphs = rows.where("graph is not null").join(blocks, "cell")
+    graphs = graphs.select("cell", "part", "graph", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    key = ["cell", "part", "block"]
+    found = queries.groupBy(*key).cogroup(graphs.groupBy(*key)).applyInPandas(_search(reach), "a long, b long, apart double")
     pairs = stage(found.union(found.select("b", "a", "apart")).groupBy("a", "b").agg(F.min("apart").alias("apart")), "pairs")
 
     balls = members.groupBy("leader").agg(F.count("*").alias("n"), F.max("angle").alias("radius"))

@@ -9,7 +9,7 @@ import pytest
 
 from cellscope.llm.components import components
 from cellscope.llm.near_copies import COMMON, PAIRED, _neighbours, near_copies, rarest, shingle_frequency, shingles
-from cellscope.llm.near_vectors import near_vectors
+from cellscope.llm.near_vectors import _in_cells, near_vectors
 from cellscope.llm.repeated_spans import remove_repeated_spans
 
 
@@ -116,3 +116,17 @@ def test_near_vectors_equal_brute_force(spark):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(df, shard_size=60).collect()}
     assert got == {i: (links[i], want[i], want[i] == i) for i, _ in rows}
+
+
+def test_vectors_are_sought_in_few_cells_and_near_pairs_meet(spark):
+    rng = np.random.default_rng(3)
+    one, turn = rng.normal(size=(2, 2000, 32))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    turn -= (turn * one).sum(1, keepdims=True) * one
+    other = 0.9 * one + math.sqrt(1 - 0.81) * turn / np.linalg.norm(turn, axis=1, keepdims=True)
+    df = spark.createDataFrame(list(enumerate(np.vstack([one, other]).tolist())), "vec_id long, unit array<double>")
+    rows = {r.vec_id: r for r in _in_cells(df, 40, math.acos(0.9), 0.998).collect()}
+    assert len({r.cell for r in rows.values()}) == 40
+    assert sum(len(r.around) for r in rows.values()) < 12 * len(rows)
+    meet = [rows[i].cell in rows[i + 2000].around or rows[i + 2000].cell in rows[i].around for i in range(2000)]
+    assert sum(meet) >= 0.99 * len(meet)
