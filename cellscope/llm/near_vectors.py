@@ -186,7 +186,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, shard_size: int = 8192
     wanted = stage(rows.select("leader", F.explode("around").alias("cell")).distinct(), "searches")
     blocks = wanted.groupBy("cell").agg(F.ceil(F.count("*") / shard_size).alias("blocks"))
     targets = rows.select("cell", "part").distinct().join(blocks, "cell")
-    leaders = members.where("vec_id = leader").select("vec_id", "leader", "unit")
+    leaders = members.where("vec_id = leader").select("vec_id", "leader", F.col("unit").cast("array<float>"))  # as in the graphs
     queries = wanted.join(leaders, "leader").join(targets, "cell").withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit(1)), "blocks"))
     queries = queries.select("cell", "part", "block", "vec_id", "unit")
     graphs = rows.where("graph is not null").join(blocks, "cell")
