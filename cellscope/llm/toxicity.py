@@ -11,12 +11,12 @@ models are small, and every document is scored where it is read.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,18 +68,27 @@ def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
 
 
 def _choose(texts: list[str], y: np.ndarray, most: int) -> dict[str, int]:
-    """The features whose presence tells most about the category."""
-    with_, without = Counter(), Counter()
-    for found, label in zip(texts, y, strict=True):
-        (with_ if label else without).update(found.split())
-    n, m = max(1, int(y.sum())), max(1, int(len(y) - y.sum()))
-
-    def told(f: str) -> float:
-        a, b = with_[f], without[f]
-        return abs(a / n - b / m) / np.sqrt((a + b + 1) / (n + m))
+    """The features whose presence tells most about the category.
 
-    ranked = sorted((f for f in with_.keys() | without.keys() if with_[f] + without[f] > 1), key=lambda f: (-told(f), f))
-    return {f: i for i, f in enumerate(ranked[:most])}
+    Features are counted in Arrow tables; as Python objects they would take several times the memory.
+    """
+    counts = pa.table({"feature": pa.array([], pa.string()), "marked": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
+    for start in range(0, len(texts), 256):
+        found = pc.split_pattern(pa.array(texts[start : start + 256], pa.string()), " ")
+        marked = pa.array(y[start : start + 256].astype(np.int64)).take(pc.list_parent_indices(found))
+        new = pa.table({"feature": pc.list_flatten(found), "marked": marked, "n": pa.array(np.ones(len(marked), np.int64))})
+        both = pa.concat_tables([counts, new]).group_by("feature", use_threads=False).aggregate([("marked", "sum"), ("n", "sum")])
+        counts = both.select(["feature", "marked_sum", "n_sum"]).rename_columns(counts.column_names)
+        del found, marked, new, both
+        pa.default_memory_pool().release_unused()  # Arrow would keep it for as long as the driver runs
+    counts = counts.filter((pc.field("n") > 1) & (pc.field("feature") != "")).sort_by("feature")
+    a, b = counts["marked"].to_numpy(), pc.subtract(counts["n"], counts["marked"]).to_numpy()
+    n, m = max(1, int(y.sum())), max(1, int(len(y) - y.sum()))
+    told = np.abs(a / n - b / m) / np.sqrt((a + b + 1) / (n + m))
+    best = counts["feature"].take(pa.array(np.argsort(-told, kind="stable")[:most])).to_pylist()
+    del counts
+    pa.default_memory_pool().release_unused()
+    return {f: i for i, f in enumerate(best)}
 
 
 def _matrix(words: Iterable[Iterable[str]], shapes: np.ndarray, features: dict[str, int], before: np.ndarray) -> np.ndarray:
@@ -128,6 +137,7 @@ def train_chain(
     rows = marked.mapInArrow(read, kinds).toArrow().sort_by("doc_id")
     texts = rows["found"].to_pylist()  # split when needed, as sets would take far more memory
     shapes = np.array(rows["shape"].to_pylist(), float).reshape(-1, 4)
+    rows = rows.select(categories)
     before = np.zeros((len(texts), 0))
     chain = []
     for category in categories:

@@ -2,6 +2,7 @@
 
 import os
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -142,6 +143,21 @@ def test_toxicity_on_held_out_texts(spark):
     assert all((r.p_toxic >= 0.5) == bool(r.toxic) for r in scored)
 
 
+def test_features_are_chosen_in_little_memory():
+    # made-up features, each in two texts; one more stands in every marked text
+    texts = [" ".join(["bad"] * (i % 2) + [f"f{i // 4 * 2 + i % 2}x{k}" for k in range(300)]) for i in range(400)]
+    y = np.arange(400.0) % 2
+    toxicity._choose(texts[:2], y[:2], 3)  # loads modules, which would count too
+    tracemalloc.start()
+    try:
+        chosen = toxicity._choose(texts, y, 3)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert chosen == {"bad": 0, "f0x0": 1, "f0x1": 2}
+    assert peak < 4e6
+
+
 def test_toxicity_counts_letters_of_the_whole_text():
     assert toxicity._shape(["w"], "a" * 5000 + "1" * 15000)[2] == 0.25
 
