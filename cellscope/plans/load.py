@@ -118,11 +118,18 @@ def _load(spark, judged, starts, wh, max_rate, minutes, load_time, report_missin
         F.count_distinct("event_id").alias("ids"),
         F.count_if(F.col("subscriber_key").isNull() | F.col("tower_key").isNull() | F.col("_in_cal").isNull()).alias("misses"),
     )
-    rows = (
-        line_stats.join(key_stats, "run_start", "left")
-        .select(F.date_format("run_start", "yyyy-MM-dd HH:mm").alias("k"), "lines", "nonblank", "bad", "good", "ids", "misses")
-        .collect()
-    )
+    # The first job fills the cache and the second reads it. In one job the stages of both would
+    # run at once, and executors that don't hold a partition yet would judge its lines again.
+    line_stats = line_stats.persist()
+    try:
+        line_stats.count()
+        rows = (
+            line_stats.join(key_stats, "run_start", "left")
+            .select(F.date_format("run_start", "yyyy-MM-dd HH:mm").alias("k"), "lines", "nonblank", "bad", "good", "ids", "misses")
+            .collect()
+        )
+    finally:
+        line_stats.unpersist()
     stats = {r.k: r for r in rows}
 
     landed = [s for s in starts if _key(s) in stats]

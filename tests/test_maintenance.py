@@ -116,6 +116,24 @@ def test_mixed_files_load_each_hour_once(spark, people, towers, scratch):
         L.load_mixed(given.withColumn("minutes", F.lit(60)), HOUR, at(240), wh)
 
 
+def test_counts_come_from_lines_judged_before(spark, people, towers, scratch, monkeypatch):
+    wh = L.Warehouse.at(spark, scratch, people, towers)
+    wh.facts.create(spark.createDataFrame([fact(90, 5)], FACT_SCHEMA))
+    given = spark.createDataFrame([(line(n, 3), at(0), 60) for n in range(1, 9)], "raw_record string, run_start timestamp, minutes int")
+    kind, cached = type(given), []
+    collect = kind.collect
+
+    def spy(df):
+        if "misses" in df.columns:
+            cached.extend((i.numCachedPartitions(), i.numPartitions()) for i in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+        return collect(df)
+
+    spark.catalog.clearCache()
+    monkeypatch.setattr(kind, "collect", spy)
+    assert rows(L.load_mixed(given, HOUR, at(60), wh), "status", "fact_rows") == [("loaded", 8)]
+    assert cached and all(held == parts for held, parts in cached)
+
+
 def test_late_events_come_back_once(spark, people, towers, scratch):
     raw = [
         (line(1, 5), at(20), "b", 1), (line(1, 6), at(20), "a", 2), (line(1, 7), at(20), "a", 3), (line(1, 8), at(30), "a", 1),
